@@ -27,7 +27,16 @@ def _fold(value):
     return unicodedata.normalize("NFC", value).strip().lower()
 
 
-@pandas_udf("string")
-def nfc_lower_trim(values: pd.Series) -> pd.Series:
-    """NFC form, surrounding whitespace removed, lower-cased by Unicode rules."""
+def _fold_series(values: pd.Series) -> pd.Series:
     return values.map(_fold, na_action="ignore")
+
+
+_FOLD_UDF = None
+
+
+def nfc_lower_trim(c: Column | str) -> Column:
+    """NFC form, surrounding whitespace removed, lower-cased by Unicode rules."""
+    global _FOLD_UDF
+    if _FOLD_UDF is None:
+        _FOLD_UDF = pandas_udf(_fold_series, "string")
+    return _FOLD_UDF(F.col(c) if isinstance(c, str) else c)
