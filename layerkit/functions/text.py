@@ -7,8 +7,6 @@ never to every line.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,22 +19,17 @@ def empty_to_null(c: Column | str) -> Column:
     return F.nullif(c, F.lit(""))
 
 
-def _fold(value):
-    if value is None:
-        return None
-    return unicodedata.normalize("NFC", value).strip().lower()
-
-
-def _fold_series(values: pd.Series) -> pd.Series:
-    return values.map(_fold, na_action="ignore")
+def nfc_lower_trim(c: Column | str) -> Column:
+    """NFC form, surrounding whitespace removed, lower-cased by Unicode rules.
 
+    The folding function is built here so it travels with the query by value
+    and workers need nothing but the standard library.
+    """
 
-_FOLD_UDF = None
+    def fold(values: pd.Series) -> pd.Series:
+        import unicodedata
 
+        out = [None if v is None else unicodedata.normalize("NFC", v).strip().lower() for v in values]
+        return pd.Series(out, index=values.index, dtype=object)
 
-def nfc_lower_trim(c: Column | str) -> Column:
-    """NFC form, surrounding whitespace removed, lower-cased by Unicode rules."""
-    global _FOLD_UDF
-    if _FOLD_UDF is None:
-        _FOLD_UDF = pandas_udf(_fold_series, "string")
-    return _FOLD_UDF(F.col(c) if isinstance(c, str) else c)
+    return pandas_udf(fold, "string")(F.col(c) if isinstance(c, str) else c)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from layerkit.functions.text import empty_to_null
 from layerkit.operators import contracts as C
 from layerkit.plans import songs
+from layerkit.plans import sql_snippets as S
 from layerkit.plans.clock import DEFAULT_AS_OF, DEFAULT_AUDIT_AT
 from layerkit.plans.layers import main_frame, raw_frame, views_frame, write_layer
 from layerkit.sources import feed
@@ -62,3 +63,27 @@ def contract_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         [C.actual_columns(spark, t, frames[t].schema) for t in ("staging", "raw", "main", "views")],
     )
     return C.drift_report(contract_rows, actual)
+
+
+# Reference SQL (DuckDB, feed tables registered as views by name).
+CONFORM_TO_CONTRACT_SQL = f"WITH {S.VIEWS} SELECT * FROM views"
+
+_STAGING_NULLABLE = ", ".join(f"nullif({c}, '') AS {c}" for c in songs.FEED_COLUMNS)
+
+
+def _null_counts(table: str, source: str, columns: list[str]) -> str:
+    cast = ", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in columns)
+    return (
+        f"SELECT '{table}' AS contract_table, column_name, count(*) FILTER (WHERE value IS NULL) AS violations "
+        f"FROM (SELECT {cast} FROM {source}) UNPIVOT INCLUDE NULLS (value FOR column_name IN ({', '.join(columns)})) "
+        f"GROUP BY column_name"
+    )
+
+
+CHECK_REQUIRED_COLUMNS_SQL = f"""WITH {S.VIEWS_AND_MAIN},
+staging AS (SELECT {_STAGING_NULLABLE} FROM cur_lines),
+nulls AS ({_null_counts('staging', 'staging', songs.FEED_COLUMNS)} UNION ALL {_null_counts('raw', 'raw', songs.RAW_COLUMNS)}
+          UNION ALL {_null_counts('main', 'main', songs.MAIN_COLUMNS)} UNION ALL {_null_counts('views', 'views', songs.VIEWS_COLUMNS)})
+SELECT DISTINCT c.contract_table, c.column_name, CAST(n.violations AS BIGINT) AS violations, n.violations = 0 AS passed
+FROM table_contracts c JOIN nulls n ON n.contract_table = c.contract_table AND n.column_name = c.column_name
+WHERE c.required"""

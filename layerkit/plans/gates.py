@@ -15,6 +15,8 @@ from layerkit.functions.dates import valid_month_day_year
 from layerkit.functions.text import empty_to_null
 from layerkit.operators.quality import enforce, staging_gate
 from layerkit.plans import songs
+from layerkit.plans import sql_snippets as S
+from layerkit.plans.layers import write_layer
 from layerkit.plans.profiles import top_isrc_frequencies
 from layerkit.sources import feed
 from layerkit.sources.files import write_parquet
@@ -97,8 +99,34 @@ def split_quarantine(spark: SparkSession, tables_dir: str, warehouse: str | None
     quarantine_bad_feed_rows(spark, tables_dir).write.mode("overwrite").parquet(staged)
     rows = spark.read.parquet(staged)
     clean = rows.where(F.col("reason").isNull()).drop("reason")
-    from layerkit.plans.layers import write_layer
-
     write_layer(songs.build_raw(clean, audit_at=audit_at), "raw", base + "/raw")
     write_parquet(rows.where(F.col("reason").isNotNull()), base + "/quarantine", partition_by="run_date")
     return {"raw": base + "/raw", "quarantine": base + "/quarantine"}
+
+
+# Reference SQL (DuckDB, feed tables registered as views by name).
+_GATE_STATS = """s AS (SELECT delivery_id, count(*) AS lines, count(*) FILTER (WHERE isrc IS NULL OR isrc = '') AS nk,
+             count(nullif(isrc, '')) - count(DISTINCT nullif(isrc, '')) AS rk FROM song_feed GROUP BY delivery_id)"""
+
+VALIDATE_STAGING_FEED_SQL = f"""WITH {_GATE_STATS},
+d AS (SELECT fd.delivery_id, fd.run_date, coalesce(s.lines, 0) AS lines, coalesce(s.nk, 0) AS nk, coalesce(s.rk, 0) AS rk
+      FROM feed_deliveries fd LEFT JOIN s ON s.delivery_id = fd.delivery_id),
+v AS (SELECT *, CASE WHEN lines = 0 THEN 'not_empty' WHEN nk > 0 THEN 'key_not_null' WHEN rk > 0 THEN 'key_unique' END AS first_failure FROM d)
+SELECT delivery_id, run_date, 'not_empty' AS check_name, CAST(CASE WHEN lines = 0 THEN 1 ELSE 0 END AS BIGINT) AS violations,
+       lines > 0 AS passed, first_failure FROM v
+UNION ALL SELECT delivery_id, run_date, 'key_not_null', CAST(nk AS BIGINT), nk = 0, first_failure FROM v
+UNION ALL SELECT delivery_id, run_date, 'key_unique', CAST(rk AS BIGINT), rk = 0, first_failure FROM v"""
+
+_COUNTERS_OK = " AND ".join(S.counter_ok(f) for f, _, _, _ in songs.COUNTED_PLATFORMS)
+
+QUARANTINE_BAD_FEED_ROWS_SQL = f"""WITH {S.CURRENT_LINES},
+r AS (SELECT *, count(*) OVER (PARTITION BY delivery_id, isrc) AS rep FROM cur_lines)
+SELECT run_date, delivery_id, CAST(received_at AS TIMESTAMP) AS received_at, {", ".join(songs.FEED_COLUMNS)},
+       CASE WHEN nullif(isrc, '') IS NULL THEN 'null_key' WHEN rep > 1 THEN 'repeated_key'
+            WHEN nullif(release_date, '') IS NOT NULL AND {S.mdy_date("nullif(release_date, '')")} IS NULL THEN 'bad_release_date'
+            WHEN NOT ({_COUNTERS_OK}) THEN 'bad_counter' END AS reason
+FROM r"""
+
+QUARANTINE_SUMMARY_SQL = f"""WITH q AS ({QUARANTINE_BAD_FEED_ROWS_SQL}),
+c AS (SELECT run_date, coalesce(reason, 'clean') AS reason, count(*) AS lines FROM q GROUP BY run_date, coalesce(reason, 'clean'))
+SELECT run_date, reason, CAST(lines AS BIGINT) AS lines, lines / sum(lines) OVER (PARTITION BY run_date) AS share FROM c"""

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerkit.plans import songs
+from layerkit.plans import sql_snippets as S
 from layerkit.plans.clock import DEFAULT_AS_OF, DEFAULT_AUDIT_AT, DEFAULT_RUN_DATE
 from layerkit.sources import feed
 from layerkit.sources.files import read_avro, read_parquet, table_exists, write_avro, write_parquet
@@ -119,3 +120,10 @@ def select_snapshot(spark: SparkSession, tables_dir: str, run_date: str = DEFAUL
     """
     _, raw = _stored_raw(spark, tables_dir, audit_at, warehouse)
     return songs.filter_snapshot(raw, run_date)
+
+
+# Reference SQL (DuckDB, feed tables registered as views by name).
+LOAD_RAW_LAYER_SQL = f"WITH {S.RAW} SELECT * FROM raw"
+BUILD_MAIN_LAYER_SQL = f"WITH {S.MAIN} SELECT * FROM main"
+BUILD_VIEWS_LAYER_SQL = f"WITH {S.VIEWS} SELECT * FROM views"
+SELECT_SNAPSHOT_SQL = f"WITH {S.RAW} SELECT * FROM raw WHERE closing_date = '{DEFAULT_RUN_DATE}'"

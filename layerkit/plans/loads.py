@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from layerkit.operators.joins import broadcast_if_small
 from layerkit.operators.quality import staging_gate
 from layerkit.plans import songs
+from layerkit.plans import sql_snippets as S
 from layerkit.plans.clock import DEFAULT_AS_OF, DEFAULT_AUDIT_AT, DEFAULT_RUN_DATE
 from layerkit.plans.layers import _stored_raw, raw_frame, read_layer, write_layer
 from layerkit.plans.runs import delivery_facts
@@ -184,3 +185,25 @@ def restart_interrupted_backfill(
         write_layer(frame.where(F.col("closing_date").isin(batch)), "raw", raw_path)
         spark.createDataFrame([(d,) for d in batch], "run_date string").coalesce(1).write.mode("append").parquet(log_path)
     return read_layer(spark, "raw", raw_path)
+
+
+# Reference SQL (DuckDB, feed tables registered as views by name).
+LOAD_RAW_FOR_DATE_SQL = f"WITH {S.RAW} SELECT * FROM raw WHERE closing_date = '{DEFAULT_RUN_DATE}'"
+BUILD_MAIN_FOR_DATE_SQL = f"WITH {S.MAIN} SELECT * FROM main WHERE closing_date = '{DEFAULT_RUN_DATE}'"
+BUILD_VIEWS_FOR_DATE_SQL = f"WITH {S.VIEWS} SELECT * FROM views WHERE closing_date = '{DEFAULT_RUN_DATE}'"
+RESTART_INTERRUPTED_BACKFILL_SQL = f"WITH {S.RAW} SELECT * FROM raw"
+
+_COUNTERS_OK = " AND ".join(S.counter_ok(f) for f, _, _, _ in songs.COUNTED_PLATFORMS)
+
+LOAD_ALL_DATES_GATED_SQL = f"""WITH {S.CURRENT_DELIVERIES},
+s AS (SELECT delivery_id, count(*) AS lines, count(*) FILTER (WHERE isrc IS NULL OR isrc = '') AS nk,
+             count(nullif(isrc, '')) - count(DISTINCT nullif(isrc, '')) AS rk, bool_and({_COUNTERS_OK}) AS ok
+      FROM song_feed GROUP BY delivery_id),
+g AS (SELECT c.run_date, coalesce(s.lines, 0) AS lines, coalesce(s.nk, 0) AS nk, coalesce(s.rk, 0) AS rk, coalesce(s.ok, true) AS ok
+      FROM cur_del c LEFT JOIN s ON s.delivery_id = c.delivery_id),
+v AS (SELECT *, CASE WHEN lines = 0 THEN 'not_empty' WHEN nk > 0 THEN 'key_not_null' WHEN rk > 0 THEN 'key_unique' END AS first_failure FROM g)
+SELECT run_date, first_failure IS NULL AS gate_passed, first_failure,
+       CAST(CASE WHEN first_failure IS NULL THEN lines ELSE 0 END AS BIGINT) AS raw_rows,
+       CAST(CASE WHEN first_failure IS NULL THEN lines ELSE 0 END AS BIGINT) AS main_rows,
+       CAST(CASE WHEN first_failure IS NULL AND ok THEN lines ELSE 0 END AS BIGINT) AS views_rows
+FROM v"""

@@ -17,6 +17,7 @@ from layerkit.functions.text import nfc_lower_trim
 from layerkit.operators.joins import broadcast_if_small
 from layerkit.operators.transforms import dedup_by_key, filter_not_null, positions_within_groups, top_n_per_group
 from layerkit.plans import songs
+from layerkit.plans import sql_snippets as S
 from layerkit.plans.clock import DEFAULT_AS_OF
 from layerkit.sources import feed
 
@@ -264,3 +265,83 @@ def delivery_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
         hours.alias("hours_late"),
         "overtaken",
     )
+
+
+# Reference SQL (DuckDB, feed tables registered as views by name).
+_FEED_OUT = "run_date, delivery_id, CAST(received_at AS TIMESTAMP) AS received_at, " + ", ".join(songs.FEED_COLUMNS)
+_KEYED = "isrc IS NOT NULL AND isrc <> ''"
+_LINE_JSON = "to_json(struct_pack(" + ", ".join(f"{c} := {c}" for c in songs.FEED_COLUMNS) + "))"
+
+FEED_ROW_COUNTS_SQL = """SELECT d.delivery_id, d.run_date, CAST(d.received_at AS TIMESTAMP) AS received_at,
+       CAST(count(f.delivery_id) AS BIGINT) AS line_count
+FROM feed_deliveries d LEFT JOIN song_feed f ON f.delivery_id = d.delivery_id
+GROUP BY d.delivery_id, d.run_date, d.received_at"""
+
+DROP_NULL_KEYS_SQL = f"SELECT {_FEED_OUT} FROM song_feed WHERE {_KEYED}"
+
+ISRC_FREQUENCIES_SQL = f"""SELECT delivery_id, run_date, isrc, CAST(count(*) AS BIGINT) AS line_count,
+       CAST(row_number() OVER (PARTITION BY delivery_id ORDER BY count(*) DESC, isrc) AS BIGINT) AS frequency_rank
+FROM song_feed WHERE {_KEYED} GROUP BY delivery_id, run_date, isrc"""
+
+TOP_ISRC_FREQUENCIES_SQL = f"SELECT * FROM ({ISRC_FREQUENCIES_SQL}) WHERE frequency_rank <= 20"
+
+RELEASE_DATE_PROFILE_SQL = f"""SELECT release_date, strftime(d, '%Y-%m-%d') AS iso_date, d AS release_day,
+       CAST(date_diff('day', d, {S.AS_OF}) AS BIGINT) * 86400 AS age_seconds, line_count
+FROM (SELECT release_date, {S.mdy_date('release_date')} AS d, CAST(count(*) AS BIGINT) AS line_count
+      FROM song_feed GROUP BY release_date)"""
+
+COUNTER_PARSE_FAILURES_SQL = f"""WITH u AS (SELECT * FROM (SELECT run_date, {", ".join(songs.PLATFORM_FIGURES)} FROM song_feed)
+      UNPIVOT INCLUDE NULLS (value FOR column_name IN ({", ".join(songs.PLATFORM_FIGURES)})))
+SELECT column_name, value, CAST(count(*) AS BIGINT) AS line_count, min(run_date) AS first_run_date
+FROM u WHERE NOT {S.counter_ok('value')} GROUP BY column_name, value"""
+
+FEED_VALUE_PROFILE_SQL = f"""WITH u AS (SELECT * FROM (SELECT {", ".join(songs.FEED_COLUMNS)} FROM song_feed)
+      UNPIVOT INCLUDE NULLS (value FOR column_name IN ({", ".join(songs.FEED_COLUMNS)}))),
+c AS (SELECT column_name, value,
+        CASE WHEN value IS NULL THEN 'null' WHEN value = '' THEN 'empty'
+             WHEN regexp_full_match(value, '[ \\t\\r\\n]+') THEN 'blank'
+             WHEN {S.counter_ok('value')} THEN 'numeric' ELSE 'other' END AS cls FROM u)
+SELECT column_name,
+       CAST(count(*) FILTER (WHERE cls = 'null') AS BIGINT) AS null_count,
+       CAST(count(*) FILTER (WHERE cls = 'empty') AS BIGINT) AS empty_count,
+       CAST(count(*) FILTER (WHERE cls = 'blank') AS BIGINT) AS blank_count,
+       CAST(count(*) FILTER (WHERE cls = 'numeric') AS BIGINT) AS numeric_count,
+       CAST(count(*) FILTER (WHERE cls = 'other') AS BIGINT) AS other_count,
+       CAST(max(length(value)) AS INTEGER) AS max_length
+FROM c GROUP BY column_name"""
+
+ISRC_VARIANT_COLLISIONS_SQL = f"""WITH s AS (SELECT isrc, CAST(count(*) AS BIGINT) AS line_count FROM song_feed WHERE {_KEYED} GROUP BY isrc),
+n AS (SELECT upper(regexp_replace(isrc, '^\\s+|\\s+$', '', 'g')) AS normalized_isrc, isrc, line_count FROM s)
+SELECT normalized_isrc, isrc, line_count FROM n
+WHERE normalized_isrc IN (SELECT normalized_isrc FROM n GROUP BY normalized_isrc HAVING count(*) >= 2)"""
+
+ARTIST_NAME_VARIANTS_SQL = """WITH s AS (SELECT artist, CAST(count(*) AS BIGINT) AS line_count FROM song_feed
+           WHERE artist IS NOT NULL AND artist <> '' GROUP BY artist),
+n AS (SELECT lower(regexp_replace(nfc_normalize(artist), '^\\s+|\\s+$', '', 'g')) AS normalized_artist, artist, line_count FROM s)
+SELECT normalized_artist, artist, line_count FROM n
+WHERE normalized_artist IN (SELECT normalized_artist FROM n GROUP BY normalized_artist HAVING count(*) >= 2)"""
+
+DUPLICATE_KEY_CONFLICTS_SQL = f"""SELECT * FROM (
+  SELECT delivery_id, run_date, isrc, CAST(count(*) AS BIGINT) AS line_count,
+         CAST(count(DISTINCT {_LINE_JSON}) AS BIGINT) AS distinct_lines
+  FROM song_feed WHERE {_KEYED} GROUP BY delivery_id, run_date, isrc)
+WHERE distinct_lines >= 2"""
+
+RUN_DATE_COVERAGE_SQL = f"""WITH lc AS (SELECT delivery_id, count(*) AS n FROM song_feed GROUP BY delivery_id),
+d AS (SELECT fd.delivery_id, fd.run_date, fd.received_at, coalesce(lc.n, 0) AS n
+      FROM feed_deliveries fd LEFT JOIN lc ON lc.delivery_id = fd.delivery_id),
+{S.CURRENT_DELIVERIES},
+days AS (SELECT strftime(x, '%Y-%m-%d') AS run_date FROM (
+  SELECT unnest(generate_series(min(CAST(run_date AS DATE)), max(CAST(run_date AS DATE)), INTERVAL 1 DAY)) AS x FROM feed_deliveries))
+SELECT days.run_date, CAST(count(d.delivery_id) AS BIGINT) AS deliveries,
+       CAST(count(*) FILTER (WHERE d.n > 0) AS BIGINT) AS deliveries_with_lines,
+       CAST(min(d.received_at) AS TIMESTAMP) AS first_received_at, CAST(max(d.received_at) AS TIMESTAMP) AS last_received_at,
+       CAST(coalesce(sum(CASE WHEN d.delivery_id = c.delivery_id THEN d.n END), 0) AS BIGINT) AS current_lines
+FROM days LEFT JOIN d ON d.run_date = days.run_date LEFT JOIN cur_del c ON c.run_date = days.run_date
+GROUP BY days.run_date"""
+
+DELIVERY_LATENESS_SQL = """SELECT delivery_id, run_date, CAST(received_at AS TIMESTAMP) AS received_at,
+       CAST(row_number() OVER (PARTITION BY run_date ORDER BY received_at, delivery_id) AS INTEGER) AS delivery_seq,
+       (epoch_us(received_at) / 1e6 - epoch_us(CAST(CAST(run_date AS DATE) + 1 AS TIMESTAMP)) / 1e6) / 3600.0 AS hours_late,
+       EXISTS (SELECT 1 FROM feed_deliveries o WHERE o.run_date > d.run_date AND o.received_at < d.received_at) AS overtaken
+FROM feed_deliveries d"""

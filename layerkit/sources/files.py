@@ -91,3 +91,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(jpath)
+
+
+def read_staging(spark: SparkSession, path: str, sep: str = ",", **options) -> DataFrame:
+    """A staging file as all-string lines with the feed's column names, bound by header.
+
+    Quoted fields may contain the separator, doubled quotes and line breaks.
+    """
+    from layerkit.plans.songs import staging_from_csv
+
+    opts = {"escape": '"', "multiLine": True}
+    opts.update(options)
+    return staging_from_csv(read_csv(spark, path, sep=sep, **opts))
