@@ -112,7 +112,7 @@ def load_all_dates_gated(
     """
     base = warehouse or new_workspace(spark, "load_all_dates_gated")
     current = feed.current_deliveries(spark, tables_dir)
-    lines = feed.lines_of(feed.song_feed(spark, tables_dir), current)
+    lines = feed.restamp(feed.song_feed(spark, tables_dir), current)
     gate = staging_gate(lines, "isrc", by=["delivery_id"], groups=current.select("delivery_id", "run_date"))
     ensure_checkpoint_dir(spark)
     verdict = (

@@ -48,15 +48,21 @@ def dedup_by_isrc(spark: SparkSession, tables_dir: str) -> DataFrame:
     aggregate, so the result is repeatable and a much-repeated key is reduced
     map-side.
     """
-    lines = keyed_lines(spark, tables_dir).select(*songs.FEED_ALL_COLUMNS)
+    stamps = feed.delivery_stamps(feed.song_feed(spark, tables_dir))
+    lines = feed.restamp(keyed_lines(spark, tables_dir), stamps).select(*songs.FEED_ALL_COLUMNS)
     order = [c for c in songs.FEED_COLUMNS if c != "isrc"]
     return dedup_by_key(lines, ["delivery_id", "isrc"], order_by=order)
 
 
+def with_delivery_date(per_delivery: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add each delivery's run date (from its lines) to rows keyed by ``delivery_id``."""
+    stamps = feed.delivery_stamps(feed.song_feed(spark, tables_dir)).select("delivery_id", "run_date")
+    return per_delivery.join(broadcast_if_small(stamps), "delivery_id")
+
+
 def _key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return keyed_lines(spark, tables_dir).groupBy("delivery_id", "run_date", "isrc").agg(
-        F.count(F.lit(1)).alias("line_count")
-    )
+    counts = keyed_lines(spark, tables_dir).groupBy("delivery_id", "isrc").agg(F.count(F.lit(1)).alias("line_count"))
+    return with_delivery_date(counts, spark, tables_dir)
 
 
 def isrc_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,11 +202,12 @@ def artist_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys repeated within one file whose lines disagree (not just exact copies)."""
     lines = keyed_lines(spark, tables_dir)
-    per_key = lines.groupBy("delivery_id", "run_date", "isrc").agg(
+    per_key = lines.groupBy("delivery_id", "isrc").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.count_distinct(F.struct(*songs.FEED_COLUMNS)).alias("distinct_lines"),
     )
-    return per_key.where(F.col("distinct_lines") >= 2).select(
+    conflicts = with_delivery_date(per_key.where(F.col("distinct_lines") >= 2), spark, tables_dir)
+    return conflicts.select(
         "delivery_id", "run_date", "isrc", "line_count", "distinct_lines"
     )
 
@@ -279,9 +286,11 @@ GROUP BY d.delivery_id, d.run_date, d.received_at"""
 
 DROP_NULL_KEYS_SQL = f"SELECT {_FEED_OUT} FROM song_feed WHERE {_KEYED}"
 
-ISRC_FREQUENCIES_SQL = f"""SELECT delivery_id, run_date, isrc, CAST(count(*) AS BIGINT) AS line_count,
-       CAST(row_number() OVER (PARTITION BY delivery_id ORDER BY count(*) DESC, isrc) AS BIGINT) AS frequency_rank
-FROM song_feed WHERE {_KEYED} GROUP BY delivery_id, run_date, isrc"""
+ISRC_FREQUENCIES_SQL = f"""WITH {S.DELIVERY_STAMPS},
+c AS (SELECT delivery_id, isrc, count(*) AS n FROM song_feed WHERE {_KEYED} GROUP BY delivery_id, isrc)
+SELECT c.delivery_id, st.run_date, c.isrc, CAST(c.n AS BIGINT) AS line_count,
+       CAST(row_number() OVER (PARTITION BY c.delivery_id ORDER BY c.n DESC, c.isrc) AS BIGINT) AS frequency_rank
+FROM c JOIN stamps st ON st.delivery_id = c.delivery_id"""
 
 TOP_ISRC_FREQUENCIES_SQL = f"SELECT * FROM ({ISRC_FREQUENCIES_SQL}) WHERE frequency_rank <= 20"
 
@@ -321,11 +330,12 @@ n AS (SELECT lower(regexp_replace(nfc_normalize(artist), '^\\s+|\\s+$', '', 'g')
 SELECT normalized_artist, artist, line_count FROM n
 WHERE normalized_artist IN (SELECT normalized_artist FROM n GROUP BY normalized_artist HAVING count(*) >= 2)"""
 
-DUPLICATE_KEY_CONFLICTS_SQL = f"""SELECT * FROM (
-  SELECT delivery_id, run_date, isrc, CAST(count(*) AS BIGINT) AS line_count,
-         CAST(count(DISTINCT {_LINE_JSON}) AS BIGINT) AS distinct_lines
-  FROM song_feed WHERE {_KEYED} GROUP BY delivery_id, run_date, isrc)
-WHERE distinct_lines >= 2"""
+DUPLICATE_KEY_CONFLICTS_SQL = f"""WITH {S.DELIVERY_STAMPS},
+c AS (SELECT delivery_id, isrc, CAST(count(*) AS BIGINT) AS line_count,
+             CAST(count(DISTINCT {_LINE_JSON}) AS BIGINT) AS distinct_lines
+      FROM song_feed WHERE {_KEYED} GROUP BY delivery_id, isrc)
+SELECT c.delivery_id, st.run_date, c.isrc, c.line_count, c.distinct_lines
+FROM c JOIN stamps st ON st.delivery_id = c.delivery_id WHERE c.distinct_lines >= 2"""
 
 RUN_DATE_COVERAGE_SQL = f"""WITH lc AS (SELECT delivery_id, count(*) AS n FROM song_feed GROUP BY delivery_id),
 d AS (SELECT fd.delivery_id, fd.run_date, fd.received_at, coalesce(lc.n, 0) AS n

@@ -54,7 +54,15 @@ CURRENT_DELIVERIES = """cur_del AS (
     FROM feed_deliveries) WHERE rn = 1)"""
 
 CURRENT_LINES = CURRENT_DELIVERIES + """,
-cur_lines AS (SELECT f.* FROM song_feed f JOIN cur_del d ON f.delivery_id = d.delivery_id)"""
+cur_lines AS (SELECT f.* REPLACE (d.run_date AS run_date, d.received_at AS received_at)
+              FROM song_feed f JOIN cur_del d ON f.delivery_id = d.delivery_id)"""
+
+# Each delivery's run date as most of its lines carry it (ties: the earliest), and its arrival.
+DELIVERY_STAMPS = """stamps AS (
+  SELECT delivery_id, run_date, received_at FROM (
+    SELECT delivery_id, run_date, max(max(received_at)) OVER (PARTITION BY delivery_id) AS received_at,
+           row_number() OVER (PARTITION BY delivery_id ORDER BY count(*) DESC, run_date) AS rn
+    FROM song_feed GROUP BY delivery_id, run_date) WHERE rn = 1)"""
 
 
 def raw_select(source: str, closing: str = "run_date", audit: str = AUDIT_AT) -> str:

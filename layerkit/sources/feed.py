@@ -62,6 +62,34 @@ def current_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_delivery(feed_deliveries(spark, tables_dir).select("run_date", "delivery_id", "received_at"))
 
 
+def delivery_stamps(lines: DataFrame) -> DataFrame:
+    """One row per delivery seen in ``lines``: its run date and arrival time.
+
+    A delivery's run date is the one most of its lines carry (ties: the
+    earliest), so a stray line stamped with another date does not split the
+    file.  Two small aggregates: per (delivery, date), then per delivery.
+    """
+    per_date = lines.groupBy("delivery_id", "run_date").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("received_at").alias("_at")
+    )
+    return per_date.groupBy("delivery_id").agg(
+        F.min_by("run_date", F.struct(-F.col("_n"), F.col("run_date"))).alias("run_date"),
+        F.max("_at").alias("received_at"),
+    )
+
+
+def restamp(lines: DataFrame, stamps: DataFrame) -> DataFrame:
+    """Lines of the stamped deliveries, carrying their delivery's run date and arrival.
+
+    An inner join on ``delivery_id`` with the (size-checked, broadcast)
+    delivery list, so it also restricts the lines to those deliveries.
+    """
+    keys = broadcast_if_small(stamps.select("delivery_id", "run_date", "received_at"))
+    cols = [c for c in lines.columns if c not in ("run_date", "received_at")]
+    joined = lines.select(*cols).join(keys, "delivery_id")
+    return joined.select(*lines.columns)
+
+
 def lines_of(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The lines of the given deliveries (a semi join on ``delivery_id``).
 
@@ -73,9 +101,12 @@ def lines_of(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def current_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line of every run date's current file, in feed column order."""
-    feed = song_feed(spark, tables_dir)
-    return lines_of(feed, current_deliveries(spark, tables_dir)).select(*feed.columns)
+    """Every line of every run date's current file, in feed column order.
+
+    Lines carry the run date and arrival time of their delivery, which is the
+    file's identity; the line's own stamp is not trusted.
+    """
+    return restamp(song_feed(spark, tables_dir), current_deliveries(spark, tables_dir))
 
 
 def line_counts(lines: DataFrame, by=("delivery_id",)) -> DataFrame:

@@ -23,6 +23,7 @@ from layerkit.operators.quality import gate_stats
 from layerkit.plans import songs
 from layerkit.plans import sql_snippets as S
 from layerkit.plans.layers import read_layer, write_layer
+from layerkit.sources import feed
 from layerkit.sources.files import table_exists
 from layerkit.sources.storage import new_workspace
 
@@ -87,7 +88,7 @@ def stream_deliveries_to_raw(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        arrivals = batch.select(*DELIVERY_COLS).distinct()
+        arrivals = feed.delivery_stamps(batch)
         best = F.max_by(F.struct(*DELIVERY_COLS), F.struct("received_at", "delivery_id"))
         newest = arrivals.groupBy("run_date").agg(best.alias("_b")).select("_b.*")
         applied = _read_log(spark, log_path, _LOG_SCHEMA).where(F.col("batch_id") < batch_id)
@@ -96,7 +97,7 @@ def stream_deliveries_to_raw(
             F.col("_last").isNull() | (F.struct("received_at", "delivery_id") > F.col("_last"))
         ).select(*DELIVERY_COLS)
         winners = broadcast_if_small(winners).persist()
-        lines = batch.join(winners.select("delivery_id"), "delivery_id", "left_semi")
+        lines = feed.restamp(batch, winners)
         write_layer(songs.build_raw(lines, audit_at=F.col("received_at")), "raw", raw_path)
         _write_batch_file(winners, log_path, batch_id)
         winners.unpersist()
@@ -150,18 +151,19 @@ def stream_delivery_monitor(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        stats = gate_stats(batch, "isrc", by=DELIVERY_COLS).select(
+        arrivals = feed.delivery_stamps(batch).persist()
+        stats = gate_stats(batch, "isrc", by=["delivery_id"]).join(arrivals, "delivery_id").select(
             *DELIVERY_COLS,
             F.col("lines").alias("line_count"),
             F.col("null_keys"),
             F.col("repeated_keys").alias("repeated_key_lines"),
         )
-        arrivals = batch.select(*DELIVERY_COLS).distinct()
         earlier = _read_log(spark, log_path, _LOG_SCHEMA).where(F.col("batch_id") < batch_id).select(*DELIVERY_COLS)
         known = earlier.unionByName(arrivals)
         report = arrival_flags(stats, known)
         _write_batch_file(report, out_path, batch_id)
         _write_batch_file(arrivals, log_path, batch_id)
+        arrivals.unpersist()
         batch.unpersist()
 
     _run(feed_stream(spark, source or table_glob(tables_dir), files_per_batch), handle, base + "/_checkpoint")
@@ -220,7 +222,8 @@ def stream_song_latest_plays(
     def handle(batch: DataFrame, batch_id: int) -> None:
         prev = committed_before(batch_id)
         state = spark.read.schema(_STATE_SCHEMA).parquet(version_path(prev)) if prev is not None else spark.createDataFrame([], _STATE_SCHEMA)
-        latest_plays_update(state, batch).write.mode("overwrite").parquet(version_path(batch_id))
+        lines = feed.restamp(batch, feed.delivery_stamps(batch))
+        latest_plays_update(state, lines).write.mode("overwrite").parquet(version_path(batch_id))
 
     _run(feed_stream(spark, source or table_glob(tables_dir), files_per_batch), handle, base + "/_checkpoint")
     last = committed_before(1 << 62)
@@ -243,19 +246,22 @@ def _list_versions(spark: SparkSession, root: str) -> list[int]:
 
 # Reference SQL (DuckDB, feed tables registered as views by name) for the
 # final state of each stream.
-_ARRIVED = """dl AS (SELECT run_date, delivery_id, max(received_at) AS received_at FROM song_feed GROUP BY run_date, delivery_id)"""
+_ARRIVED = S.DELIVERY_STAMPS + """,
+dl AS (SELECT run_date, delivery_id, received_at FROM stamps)"""
 
 STREAM_DELIVERIES_TO_RAW_SQL = f"""WITH {_ARRIVED},
 win AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_date ORDER BY received_at DESC, delivery_id DESC) AS rn FROM dl)
         WHERE rn = 1),
-l AS (SELECT f.* FROM song_feed f JOIN win ON win.delivery_id = f.delivery_id)
+l AS (SELECT f.* REPLACE (win.run_date AS run_date, win.received_at AS received_at)
+      FROM song_feed f JOIN win ON win.delivery_id = f.delivery_id)
 {S.raw_select('l', audit='CAST(received_at AS TIMESTAMP)')}"""
 
-STREAM_DELIVERY_MONITOR_SQL = """WITH dl AS (
-  SELECT delivery_id, run_date, max(received_at) AS received_at, count(*) AS line_count,
+STREAM_DELIVERY_MONITOR_SQL = f"""WITH {S.DELIVERY_STAMPS},
+dl AS (
+  SELECT f.delivery_id, any_value(st.run_date) AS run_date, any_value(st.received_at) AS received_at, count(*) AS line_count,
          count(*) FILTER (WHERE isrc IS NULL OR isrc = '') AS null_keys,
          count(nullif(isrc, '')) - count(DISTINCT nullif(isrc, '')) AS repeated_key_lines
-  FROM song_feed GROUP BY delivery_id, run_date)
+  FROM song_feed f JOIN stamps st ON st.delivery_id = f.delivery_id GROUP BY f.delivery_id)
 SELECT delivery_id, run_date, CAST(received_at AS TIMESTAMP) AS received_at, CAST(line_count AS BIGINT) AS line_count,
        CAST(null_keys AS BIGINT) AS null_keys, CAST(repeated_key_lines AS BIGINT) AS repeated_key_lines,
        EXISTS (SELECT 1 FROM dl o WHERE o.run_date = d.run_date
@@ -264,7 +270,9 @@ SELECT delivery_id, run_date, CAST(received_at AS TIMESTAMP) AS received_at, CAS
                AND (o.received_at < d.received_at OR (o.received_at = d.received_at AND o.delivery_id < d.delivery_id))) AS overtaken
 FROM dl d"""
 
-STREAM_SONG_LATEST_PLAYS_SQL = f"""WITH l AS (SELECT nullif(isrc, '') AS isrc, run_date, received_at, delivery_id, {S.line_total()} AS total FROM song_feed),
+STREAM_SONG_LATEST_PLAYS_SQL = f"""WITH {S.DELIVERY_STAMPS},
+l AS (SELECT nullif(f.isrc, '') AS isrc, st.run_date, st.received_at, f.delivery_id, {S.line_total('f.')} AS total
+      FROM song_feed f JOIN stamps st ON st.delivery_id = f.delivery_id),
 p AS (SELECT isrc, run_date, received_at, delivery_id, max(total) AS plays FROM l WHERE isrc IS NOT NULL
       GROUP BY isrc, run_date, received_at, delivery_id),
 r AS (SELECT *, row_number() OVER (PARTITION BY isrc ORDER BY run_date DESC, received_at DESC, delivery_id DESC) AS rn FROM p)
