@@ -7,6 +7,11 @@ is an error that fails the job, or NULL when ``on_error="null"``.
 
 Blankness is tested before commas are removed, so a lone comma is an error
 rather than 0.
+
+The rule is evaluated with one anchored regular expression on the original
+text (whitespace and commas at the edges, an optional sign, digits mixed
+with commas) and a character deletion (``translate``) for the value, which
+keeps it cheap inside generated code.
 """
 
 from __future__ import annotations
@@ -16,10 +21,10 @@ from pyspark.sql import functions as F
 
 # The characters treated as whitespace around a value: space, tab, CR, LF.
 WHITESPACE = " \t\r\n"
-_WS_CLASS = "[ \\t\\r\\n]"
-_BLANK = f"^{_WS_CLASS}*$"
-_EDGE_WS = f"^{_WS_CLASS}+|{_WS_CLASS}+$"
-_SIGNED_DIGITS = "^[+-]?[0-9]+$"
+# Original text whose comma-free form is: edge whitespace, optional sign, digits.
+_SHAPE = "^[ \\t\\r\\n,]*[+-]?[0-9,]*[0-9][0-9,]*[ \\t\\r\\n,]*$"
+# Texts this short hold at most 18 digits, which always fit in 64 bits.
+_SAFE_LENGTH = 19
 
 
 def _col(c: Column | str) -> Column:
@@ -29,30 +34,30 @@ def _col(c: Column | str) -> Column:
 def is_blank(c: Column | str) -> Column:
     """True for NULL, the empty string or whitespace only."""
     c = _col(c)
-    return c.isNull() | c.rlike(_BLANK)
+    return c.isNull() | (F.translate(c, WHITESPACE, "") == F.lit(""))
 
 
 def _digits(c: Column) -> Column:
-    """The value with commas deleted and surrounding whitespace removed."""
-    return F.regexp_replace(F.regexp_replace(c, ",", ""), _EDGE_WS, "")
+    """The value with commas and whitespace deleted (whitespace can only be at the edges)."""
+    return F.translate(c, "," + WHITESPACE, "")
 
 
 def _parsed(c: Column) -> Column:
-    """The 64-bit value of a non-blank text, NULL when it is not a valid integer."""
-    d = _digits(c)
-    return F.when(d.rlike(_SIGNED_DIGITS), d.try_cast("bigint"))
+    """The 64-bit value of a well-shaped text, NULL when it is not a valid integer."""
+    return F.when(c.rlike(_SHAPE), _digits(c).try_cast("bigint"))
 
 
 def is_counter_like(c: Column | str) -> Column:
     """True for a non-blank value the counter rule accepts (sign, digits, 64 bits)."""
     c = _col(c)
-    return (~is_blank(c)) & _parsed(c).isNotNull()
+    fits = (F.char_length(c) < _SAFE_LENGTH) | _digits(c).try_cast("bigint").isNotNull()
+    return (~is_blank(c)) & c.rlike(_SHAPE) & fits
 
 
 def counter_parses(c: Column | str) -> Column:
     """True when the counter rule accepts the value, blanks included."""
     c = _col(c)
-    return is_blank(c) | _parsed(c).isNotNull()
+    return is_blank(c) | is_counter_like(c)
 
 
 def parse_grouped_int(c: Column | str, on_error: str = "raise", label: str | None = None) -> Column:

@@ -8,15 +8,34 @@ from pyspark.sql import functions as F
 # Largest row count we are willing to ship to every executor.  Metadata tables
 # (one row per delivered file, per run or per partition) stay far below it.
 DEFAULT_BROADCAST_ROWS = 200_000
+# Largest planner size estimate accepted without counting rows.
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate for ``df`` (no job runs).
 
-    The check counts at most ``max_rows + 1`` rows.  Beyond the bound the frame
-    is returned unhinted and Spark plans a shuffle join (sort-merge, with
-    adaptive skew splitting) instead.
+    Without cost-based statistics the estimate is an upper bound: filters and
+    aggregates keep their input's size and joins multiply their inputs'.
     """
+    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    return int(str(stats.sizeInBytes()))
+
+
+def broadcast_if_small(
+    df: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> DataFrame:
+    """Mark ``df`` for broadcast when its size is proven small.
+
+    First the planner's upper-bound estimate is checked (free); when that
+    bound is too loose, at most ``max_rows + 1`` rows are counted.  Beyond both
+    bounds the frame is returned unhinted and Spark plans a shuffle join
+    (sort-merge, with adaptive skew splitting) instead.
+    """
+    if estimated_bytes(df) <= max_bytes:
+        return F.broadcast(df)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

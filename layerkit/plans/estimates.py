@@ -1,9 +1,10 @@
 """Approximate reports for feeds too large for exact distinct counts or sorts.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``) and
-quantiles use Greenwald-Khanna summaries (``percentile_approx``): both are
-aggregates that merge partial sketches map-side, so the shuffle carries one
-sketch per group and task whatever the data size or skew.
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``, compact while
+cardinalities are small) and quantiles use Greenwald-Khanna summaries
+(``percentile_approx``): both are aggregates that merge partial sketches
+map-side, so the shuffle carries one sketch per group and task whatever the
+data size or skew.
 """
 
 from __future__ import annotations
@@ -16,18 +17,25 @@ from layerkit.operators.joins import broadcast_if_small
 from layerkit.plans.layers import views_frame
 from layerkit.sources import feed
 
-# Relative standard deviation of the distinct-count sketches.  0.5% keeps the
-# estimate well inside a 2% error band (four standard deviations).
-DISTINCT_RSD = 0.005
+# log2 of the sketch's register count.  2^16 registers give a relative standard
+# error near 0.4%, six standard deviations inside a 2% error band; 2^14 give
+# near 0.8%, six inside a 5% band.
+KEY_CHECK_LG_K = 16
+SONG_COUNT_LG_K = 14
 # Rank accuracy of the quantile summaries: the rank error is 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
+def _estimate(c, lg_k: int):
+    """Distinct non-NULL values of ``c`` from a HyperLogLog sketch (0 when none)."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)), F.lit(0)).cast("double")
+
+
 def approx_distinct_songs_per_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct recording codes of each run date's current file."""
     lines = feed.current_lines(spark, tables_dir)
     return lines.groupBy("run_date").agg(
-        F.approx_count_distinct(empty_to_null("isrc"), DISTINCT_RSD).cast("double").alias("estimated_songs")
+        _estimate(empty_to_null("isrc"), SONG_COUNT_LG_K).alias("estimated_songs")
     )
 
 
@@ -41,7 +49,7 @@ def approx_key_uniqueness_check(spark: SparkSession, tables_dir: str, tolerance:
     key = empty_to_null("isrc")
     per_file = feed.song_feed(spark, tables_dir).groupBy("delivery_id").agg(
         F.count(key).alias("keyed_lines"),
-        F.approx_count_distinct(key, DISTINCT_RSD).cast("double").alias("estimated_distinct_keys"),
+        _estimate(key, KEY_CHECK_LG_K).alias("estimated_distinct_keys"),
     )
     flag = F.col("estimated_distinct_keys") < F.col("keyed_lines") * F.lit(1.0 - tolerance)
     return per_file.select("delivery_id", "keyed_lines", "estimated_distinct_keys", flag.alias("likely_repeated"))

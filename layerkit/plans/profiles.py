@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from layerkit.functions.counters import WHITESPACE, counter_parses, is_counter_like
+from layerkit.functions.counters import counter_parses, is_blank, is_counter_like
 from layerkit.functions.dates import age_seconds, normalize_date, parse_date
 from layerkit.functions.text import nfc_lower_trim
 from layerkit.operators.joins import broadcast_if_small
@@ -112,60 +112,46 @@ def release_date_profile(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_
 def counter_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Figure values the counter rule rejects, per column, with count and first run date.
 
-    One scan: each line yields only its rejected (column, value) pairs, via a
-    filtered array, before the aggregate.
+    One scan: the figures are unpivoted in the scan and only rejected values
+    reach the aggregate.
     """
-    lines = feed.song_feed(spark, tables_dir)
-    cells = F.array(
-        *[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), counter_parses(c).alias("ok"))
-            for c in songs.PLATFORM_FIGURES
-        ]
-    )
-    bad = lines.select("run_date", F.explode(F.filter(cells, lambda s: ~s["ok"])).alias("_c"))
-    return bad.groupBy(F.col("_c.column_name").alias("column_name"), F.col("_c.value").alias("value")).agg(
+    cells = unpivot(feed.song_feed(spark, tables_dir), songs.PLATFORM_FIGURES, keep=["run_date"])
+    bad = cells.where(~counter_parses("value"))
+    return bad.groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("line_count"), F.min("run_date").alias("first_run_date")
     )
 
 
-_WS_ONLY = "^[ \\t\\r\\n]+$"
+def unpivot(df: DataFrame, columns, name_col: str = "column_name", value_col: str = "value", keep=()) -> DataFrame:
+    """One row per (input row, column): the column's name and value.
+
+    A ``stack`` generator inside the scan's generated code; nothing is
+    materialised between the scan and the aggregate that follows.
+    """
+    pairs = ", ".join(f"'{c}', `{c}`" for c in columns)
+    return df.selectExpr(*keep, f"stack({len(columns)}, {pairs}) as ({name_col}, {value_col})")
 
 
 def feed_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per business column: NULL, empty, blank, counter-like and other values, and max length.
 
-    One aggregate over the whole feed computes all 29 columns' classes.
+    The 29 columns are unpivoted in the scan and classified by one aggregate
+    grouped by column name.
     """
-    lines = feed.song_feed(spark, tables_dir)
-    aggs = []
-    for c in songs.FEED_COLUMNS:
-        v = F.col(c)
-        blank = v.rlike(_WS_ONLY)
-        numeric = is_counter_like(v) & ~blank
-        aggs += [
-            F.count_if(v.isNull()).alias(f"{c}__null"),
-            F.count_if(v == F.lit("")).alias(f"{c}__empty"),
-            F.count_if(blank).alias(f"{c}__blank"),
-            F.count_if(numeric).alias(f"{c}__numeric"),
-            F.count_if(v.isNotNull() & (v != F.lit("")) & ~blank & ~numeric).alias(f"{c}__other"),
-            F.max(F.char_length(v)).alias(f"{c}__len"),
-        ]
-    wide = lines.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"{c}__null").alias("null_count"),
-                F.col(f"{c}__empty").alias("empty_count"),
-                F.col(f"{c}__blank").alias("blank_count"),
-                F.col(f"{c}__numeric").alias("numeric_count"),
-                F.col(f"{c}__other").alias("other_count"),
-                F.col(f"{c}__len").cast("int").alias("max_length"),
-            )
-            for c in songs.FEED_COLUMNS
-        ]
+    cells = unpivot(feed.song_feed(spark, tables_dir), songs.FEED_COLUMNS)
+    v = F.col("value")
+    cls = (
+        F.when(v.isNull(), F.lit(0))
+        .when(v == F.lit(""), F.lit(1))
+        .when(is_blank(v), F.lit(2))
+        .when(is_counter_like(v), F.lit(3))
+        .otherwise(F.lit(4))
+    )
+    classified = cells.select("column_name", cls.alias("cls"), F.char_length(v).alias("len"))
+    return classified.groupBy("column_name").agg(
+        *[F.count_if(F.col("cls") == i).alias(n) for i, n in enumerate(["null_count", "empty_count", "blank_count", "numeric_count", "other_count"])],
+        F.max("len").cast("int").alias("max_length"),
     )
-    return wide.select(F.explode(rows).alias("_r")).select("_r.*")
 
 
 def _variants(spellings: DataFrame, value: str, normalized: str) -> DataFrame:
