@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from layerkit.functions.counters import counter_parses, is_blank, is_counter_like
 from layerkit.functions.dates import age_seconds, normalize_date, parse_date
 from layerkit.functions.text import nfc_lower_trim
-from layerkit.operators.joins import broadcast_if_small
+from layerkit.operators.joins import broadcast_if_small, materialize
 from layerkit.operators.transforms import dedup_by_key, filter_not_null, positions_within_groups, top_n_per_group
 from layerkit.plans import songs
 from layerkit.plans import sql_snippets as S
@@ -48,7 +48,7 @@ def dedup_by_isrc(spark: SparkSession, tables_dir: str) -> DataFrame:
     aggregate, so the result is repeatable and a much-repeated key is reduced
     map-side.
     """
-    stamps = feed.delivery_stamps(feed.song_feed(spark, tables_dir))
+    stamps = materialize(feed.delivery_stamps(feed.song_feed(spark, tables_dir)))
     lines = feed.restamp(keyed_lines(spark, tables_dir), stamps).select(*songs.FEED_ALL_COLUMNS)
     order = [c for c in songs.FEED_COLUMNS if c != "isrc"]
     return dedup_by_key(lines, ["delivery_id", "isrc"], order_by=order)
@@ -56,7 +56,7 @@ def dedup_by_isrc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def with_delivery_date(per_delivery: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add each delivery's run date (from its lines) to rows keyed by ``delivery_id``."""
-    stamps = feed.delivery_stamps(feed.song_feed(spark, tables_dir)).select("delivery_id", "run_date")
+    stamps = materialize(feed.delivery_stamps(feed.song_feed(spark, tables_dir)).select("delivery_id", "run_date"))
     return per_delivery.join(broadcast_if_small(stamps), "delivery_id")
 
 
