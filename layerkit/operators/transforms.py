@@ -1,9 +1,9 @@
 """General DataFrame operators: projection, stamping, dedup, frequencies and ranking.
 
-Ranking never puts a whole group into one task: top-n uses a salted two-phase
-selection, and full positions inside a group use range partitioning plus
-per-block offsets, so one group holding a third of all rows still spreads
-over every task.
+Ranking never puts a whole group into one task: top-n keeps a partial top-n
+per map task before the shuffle, and full positions inside a group use range
+partitioning plus per-block offsets, so one group holding a third of all
+rows still spreads over every task.
 """
 
 from __future__ import annotations
@@ -91,6 +91,11 @@ def _salt(cols: Sequence[Column], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*cols), F.lit(buckets))
 
 
+# Largest n for which Spark applies a partial per-partition limit before the
+# shuffle of a ranking window (spark.sql.optimizer.windowGroupLimitThreshold).
+PARTIAL_LIMIT_MAX_N = 1000
+
+
 def top_n_per_group(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -102,16 +107,21 @@ def top_n_per_group(
 ) -> DataFrame:
     """The first ``n`` rows of every group in ``order``, with their 1-based place.
 
-    Phase one keeps the best ``n`` rows of each (group, salt) bucket, the salt
-    hashing ``salt_cols``; phase two ranks at most ``buckets * n`` candidates per
-    group.  ``order`` must be a total order within a group for stable places.
+    For small ``n`` one ranking window suffices: the optimizer keeps only the
+    best ``n`` rows of each group in every map task before the shuffle, so a
+    group's final task sees at most ``n`` rows per map task.  For larger ``n``
+    (or when ``buckets`` is given) a salted first phase keeps the best ``n``
+    of each (group, salt) bucket, the salt hashing ``salt_cols``.  ``order``
+    must be a total order within a group for stable places.
     """
-    spark = df.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salt_cols = list(salt_cols or [c for c in df.columns if c not in group_cols])
-    salted = df.withColumn("_salt", _salt([F.col(c) for c in salt_cols], buckets))
-    w1 = Window.partitionBy(*group_cols, "_salt").orderBy(*order)
-    candidates = salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= n).drop("_r", "_salt")
+    candidates = df
+    if n > PARTIAL_LIMIT_MAX_N or buckets:
+        spark = df.sparkSession
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        salt_cols = list(salt_cols or [c for c in df.columns if c not in group_cols])
+        salted = df.withColumn("_salt", _salt([F.col(c) for c in salt_cols], buckets))
+        w1 = Window.partitionBy(*group_cols, "_salt").orderBy(*order)
+        candidates = salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= n).drop("_r", "_salt")
     w2 = Window.partitionBy(*group_cols).orderBy(*order)
     return candidates.withColumn(rank_col, F.row_number().over(w2)).where(F.col(rank_col) <= n)
 
