@@ -65,7 +65,7 @@ def contract_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.drift_report(contract_rows, actual)
 
 
-# Reference SQL (DuckDB, feed tables registered as views by name).
+# Cross-check SQL (DuckDB, feed tables registered as views by name).
 CONFORM_TO_CONTRACT_SQL = f"WITH {S.VIEWS} SELECT * FROM views"
 
 _STAGING_NULLABLE = ", ".join(f"nullif({c}, '') AS {c}" for c in songs.FEED_COLUMNS)

@@ -1,4 +1,4 @@
-"""Index of the DuckDB reference statements kept beside each query's code.
+"""Index of the DuckDB cross-check statements kept beside each query's code.
 
 Each statement runs over the feed tables registered as DuckDB views under
 their names and states the result its query computes with the pinned clock

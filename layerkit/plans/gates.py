@@ -104,7 +104,7 @@ def split_quarantine(spark: SparkSession, tables_dir: str, warehouse: str | None
     return {"raw": base + "/raw", "quarantine": base + "/quarantine"}
 
 
-# Reference SQL (DuckDB, feed tables registered as views by name).
+# Cross-check SQL (DuckDB, feed tables registered as views by name).
 _GATE_STATS = """s AS (SELECT delivery_id, count(*) AS lines, count(*) FILTER (WHERE isrc IS NULL OR isrc = '') AS nk,
              count(nullif(isrc, '')) - count(DISTINCT nullif(isrc, '')) AS rk FROM song_feed GROUP BY delivery_id)"""
 

@@ -122,7 +122,7 @@ def select_snapshot(spark: SparkSession, tables_dir: str, run_date: str = DEFAUL
     return songs.filter_snapshot(raw, run_date)
 
 
-# Reference SQL (DuckDB, feed tables registered as views by name).
+# Cross-check SQL (DuckDB, feed tables registered as views by name).
 LOAD_RAW_LAYER_SQL = f"WITH {S.RAW} SELECT * FROM raw"
 BUILD_MAIN_LAYER_SQL = f"WITH {S.MAIN} SELECT * FROM main"
 BUILD_VIEWS_LAYER_SQL = f"WITH {S.VIEWS} SELECT * FROM views"

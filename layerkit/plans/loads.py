@@ -187,7 +187,7 @@ def restart_interrupted_backfill(
     return read_layer(spark, "raw", raw_path)
 
 
-# Reference SQL (DuckDB, feed tables registered as views by name).
+# Cross-check SQL (DuckDB, feed tables registered as views by name).
 LOAD_RAW_FOR_DATE_SQL = f"WITH {S.RAW} SELECT * FROM raw WHERE closing_date = '{DEFAULT_RUN_DATE}'"
 BUILD_MAIN_FOR_DATE_SQL = f"WITH {S.MAIN} SELECT * FROM main WHERE closing_date = '{DEFAULT_RUN_DATE}'"
 BUILD_VIEWS_FOR_DATE_SQL = f"WITH {S.VIEWS} SELECT * FROM views WHERE closing_date = '{DEFAULT_RUN_DATE}'"

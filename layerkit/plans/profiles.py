@@ -260,7 +260,7 @@ def delivery_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, feed tables registered as views by name).
+# Cross-check SQL (DuckDB, feed tables registered as views by name).
 _FEED_OUT = "run_date, delivery_id, CAST(received_at AS TIMESTAMP) AS received_at, " + ", ".join(songs.FEED_COLUMNS)
 _KEYED = "isrc IS NOT NULL AND isrc <> ''"
 _LINE_JSON = "to_json(struct_pack(" + ", ".join(f"{c} := {c}" for c in songs.FEED_COLUMNS) + "))"

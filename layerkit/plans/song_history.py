@@ -41,7 +41,7 @@ def song_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.build_versions(daily, KEY, "closing_date", ATTRS)
 
 
-# Reference SQL (DuckDB, feed tables registered as views by name).
+# Cross-check SQL (DuckDB, feed tables registered as views by name).
 _ATTR_JSON = "to_json(struct_pack(" + ", ".join(f"{a} := {a}" for a in ATTRS) + "))"
 
 SONG_ATTRIBUTE_HISTORY_SQL = f"""WITH {S.MAIN},

@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments shared by the reference SQL of the queries.
+"""DuckDB SQL fragments shared by the cross-check statements of the queries.
 
 Each query module keeps, next to its Spark code, a DuckDB statement stating
 the same result over the feed tables registered as views by name.  These

@@ -244,7 +244,7 @@ def _list_versions(spark: SparkSession, root: str) -> list[int]:
     return out
 
 
-# Reference SQL (DuckDB, feed tables registered as views by name) for the
+# Cross-check SQL (DuckDB, feed tables registered as views by name) for the
 # final state of each stream.
 _ARRIVED = S.DELIVERY_STAMPS + """,
 dl AS (SELECT run_date, delivery_id, received_at FROM stamps)"""

@@ -1,14 +1,14 @@
-"""Each query against its DuckDB reference statement, on the small and the odd tables."""
+"""Each query against its DuckDB cross-check statement, on the small and the odd tables."""
 
 from __future__ import annotations
 
 import pytest
 
 import compare
-from layerkit.plans import reference_sql
+from layerkit.plans import crosscheck_sql
 
-STATEMENTS = reference_sql.all_queries()
-FUNCTIONS = {name: getattr(module, name) for module, names in reference_sql._SOURCES.items() for name in names}
+STATEMENTS = crosscheck_sql.all_queries()
+FUNCTIONS = {name: getattr(module, name) for module, names in crosscheck_sql._SOURCES.items() for name in names}
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -18,7 +18,7 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_query_matches_reference(spark, tables, name):
+def test_query_matches_crosscheck(spark, tables, name):
     path, con = tables
     problem = compare.diff(FUNCTIONS[name](spark, path), con, STATEMENTS[name])
     assert problem is None, problem
