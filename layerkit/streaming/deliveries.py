@@ -10,6 +10,9 @@ lost or duplicated.
 
 Small bookkeeping tables (one row per delivery applied) live next to each
 sink and let a batch compare itself with everything that arrived before.
+A batch is a scan of its files, so it is re-read (column-pruned) by each
+step rather than cached whole; only the small per-delivery tables derived
+from it are materialised.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerkit.functions.text import empty_to_null
-from layerkit.operators.joins import broadcast_if_small
+from layerkit.operators.joins import broadcast_if_small, materialize
 from layerkit.operators.quality import gate_stats
 from layerkit.plans import songs
 from layerkit.plans import sql_snippets as S
@@ -87,7 +90,6 @@ def stream_deliveries_to_raw(
     raw_path, log_path = base + "/raw", base + "/_applied"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         arrivals = feed.delivery_stamps(batch)
         best = F.max_by(F.struct(*DELIVERY_COLS), F.struct("received_at", "delivery_id"))
         newest = arrivals.groupBy("run_date").agg(best.alias("_b")).select("_b.*")
@@ -96,12 +98,10 @@ def stream_deliveries_to_raw(
         winners = newest.join(last, "run_date", "left").where(
             F.col("_last").isNull() | (F.struct("received_at", "delivery_id") > F.col("_last"))
         ).select(*DELIVERY_COLS)
-        winners = broadcast_if_small(winners).persist()
+        winners = materialize(winners)
         lines = feed.restamp(batch, winners)
         write_layer(songs.build_raw(lines, audit_at=F.col("received_at")), "raw", raw_path)
         _write_batch_file(winners, log_path, batch_id)
-        winners.unpersist()
-        batch.unpersist()
 
     _run(feed_stream(spark, source or table_glob(tables_dir), files_per_batch), handle, base + "/_checkpoint")
     return read_layer(spark, "raw", raw_path)
@@ -150,8 +150,7 @@ def stream_delivery_monitor(
     out_path, log_path = base + "/report", base + "/_seen"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        arrivals = feed.delivery_stamps(batch).persist()
+        arrivals = materialize(feed.delivery_stamps(batch))
         stats = gate_stats(batch, "isrc", by=["delivery_id"]).join(arrivals, "delivery_id").select(
             *DELIVERY_COLS,
             F.col("lines").alias("line_count"),
@@ -163,8 +162,6 @@ def stream_delivery_monitor(
         report = arrival_flags(stats, known)
         _write_batch_file(report, out_path, batch_id)
         _write_batch_file(arrivals, log_path, batch_id)
-        arrivals.unpersist()
-        batch.unpersist()
 
     _run(feed_stream(spark, source or table_glob(tables_dir), files_per_batch), handle, base + "/_checkpoint")
     return _read_log(spark, out_path, _MONITOR_SCHEMA).drop("batch_id")
