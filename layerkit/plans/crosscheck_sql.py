@@ -56,6 +56,7 @@ _SOURCES = {
         "reconcile_raw_main",
         "reconcile_raw_views",
         "reconcile_key_sets",
+        "raw_partition_freshness",
     ],
     song_history: ["song_attribute_history"],
     deliveries: ["stream_deliveries_to_raw", "stream_delivery_monitor", "stream_song_latest_plays"],

@@ -51,3 +51,22 @@ def test_current_lines_broadcast_the_delivery_list(spark, data_root):
     assert "BroadcastHashJoin" in text
     scan = [line for line in text.split("\n") if "song_feed.parquet" in line][0]
     assert "track" not in scan.split("ReadSchema:")[1]
+
+
+def test_top_n_keeps_a_partial_limit_before_the_shuffle(spark, data_root):
+    from layerkit.plans.analytics import top_songs_by_total_plays
+
+    text = plan(top_songs_by_total_plays(spark, f"{data_root}/sf0.001"))
+    lines = text.split("\n")
+    limits = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line]
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(closing_date" in line]
+    assert limits and exchanges
+    assert any(i > exchanges[0] for i in limits)
+
+
+def test_artist_totals_aggregate_before_shuffling(spark, data_root):
+    from layerkit.plans.analytics import artist_play_totals
+
+    text = plan(artist_play_totals(spark, f"{data_root}/sf0.001"))
+    assert "partial_count" in text and "partial_max" in text
+    assert "SortMergeJoin" not in text
