@@ -28,9 +28,11 @@ def valid_month_day_year(c: Column | str) -> Column:
 
     The shape test runs first, so two-digit years, ISO dates, padded or trailing
     text give NULL; ``try_to_date`` then rejects impossible days such as 2/30.
+    Year 0000 names no calendar year and gives NULL too.
     """
     c = _col(c)
-    return F.when(c.rlike(MONTH_DAY_YEAR_SHAPE), F.try_to_date(c, MONTH_DAY_YEAR))
+    shaped = c.rlike(MONTH_DAY_YEAR_SHAPE) & ~c.endswith("/0000")
+    return F.when(shaped, F.try_to_date(c, MONTH_DAY_YEAR))
 
 
 def normalize_date(c: Column | str, dst: str = ISO_DATE) -> Column:

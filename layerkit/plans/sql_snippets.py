@@ -38,7 +38,7 @@ def counter_ok(x: str) -> str:
 def mdy_date(x: str) -> str:
     """A strict month/day/year text as a DATE, else NULL."""
     return (
-        f"(CASE WHEN regexp_full_match({x}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+        f"(CASE WHEN regexp_full_match({x}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') AND NOT suffix({x}, '/0000') "
         f"THEN CAST(try_strptime({x}, '%m/%d/%Y') AS DATE) END)"
     )
 

@@ -61,6 +61,8 @@ DATE_CASES = [
     ("2024-04-06", None),
     ("4/6/2024 x", None),
     (" 4/6/2024", None),
+    ("1/1/0000", None),
+    ("12/31/0999", "0999-12-31"),
     ("", None),
     (None, None),
 ]
