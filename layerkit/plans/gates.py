@@ -16,6 +16,7 @@ from layerkit.functions.text import empty_to_null
 from layerkit.operators.quality import enforce, staging_gate
 from layerkit.plans import songs
 from layerkit.plans import sql_snippets as S
+from layerkit.plans.clock import DEFAULT_AUDIT_AT
 from layerkit.plans.layers import write_layer
 from layerkit.plans.profiles import top_isrc_frequencies
 from layerkit.sources import feed
@@ -72,15 +73,29 @@ def quarantine_reasons(lines: DataFrame) -> DataFrame:
     return both.withColumn("reason", reason).drop("_repeats")
 
 
-def quarantine_bad_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line of every current file with the first reason it fails, or NULL."""
+def classified_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of every current file with the first reason it fails, or NULL (lazy)."""
     lines = feed.current_lines(spark, tables_dir).select(*songs.FEED_ALL_COLUMNS)
     return quarantine_reasons(lines).select(*songs.FEED_ALL_COLUMNS, "reason")
 
 
+def quarantine_bad_feed_rows(
+    spark: SparkSession, tables_dir: str, warehouse: str | None = None, audit_at=DEFAULT_AUDIT_AT
+) -> DataFrame:
+    """Split the current files: clean lines to the raw load, the rest to a quarantine table.
+
+    The classified lines are written once (partitioned by run date) and both
+    outputs read that table: clean lines become raw rows, quarantined lines
+    keep their reason in the ``quarantine`` table.  Returns every line with
+    its reason, read back from the classified table.
+    """
+    paths = split_quarantine(spark, tables_dir, warehouse, audit_at)
+    return _read_classified(spark, paths["classified"])
+
+
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run date and reason (``clean`` for loadable lines): lines and share of the file."""
-    rows = quarantine_bad_feed_rows(spark, tables_dir)
+    rows = classified_lines(spark, tables_dir)
     counts = rows.groupBy("run_date", F.coalesce("reason", F.lit("clean")).alias("reason")).agg(
         F.count(F.lit(1)).alias("lines")
     )
@@ -88,20 +103,32 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.select("run_date", "reason", "lines", (F.col("lines") / total).alias("share"))
 
 
-def split_quarantine(spark: SparkSession, tables_dir: str, warehouse: str | None = None, audit_at=None) -> dict[str, str]:
+CLASSIFIED_SCHEMA = (
+    "run_date string, delivery_id bigint, received_at timestamp, "
+    + ", ".join(f"{c} string" for c in songs.FEED_COLUMNS)
+    + ", reason string"
+)
+
+
+def _read_classified(spark: SparkSession, path: str) -> DataFrame:
+    """The classified lines as stored, run date kept as text, in feed column order."""
+    return spark.read.schema(CLASSIFIED_SCHEMA).parquet(path).select(*songs.FEED_ALL_COLUMNS, "reason")
+
+
+def split_quarantine(spark: SparkSession, tables_dir: str, warehouse: str | None = None, audit_at=DEFAULT_AUDIT_AT) -> dict[str, str]:
     """Write clean lines to the raw load and quarantined lines to a quarantine table.
 
-    The reasons are computed once and checkpointed as a table, then both
-    outputs read it.  Returns the paths written.
+    The reasons are computed once into a classified table; both outputs read
+    it.  Returns the paths of the classified, raw and quarantine tables.
     """
     base = warehouse or new_workspace(spark, "quarantine")
-    staged = base + "/_reasons"
-    quarantine_bad_feed_rows(spark, tables_dir).write.mode("overwrite").parquet(staged)
-    rows = spark.read.parquet(staged)
+    paths = {"classified": base + "/classified", "raw": base + "/raw", "quarantine": base + "/quarantine"}
+    classified_lines(spark, tables_dir).write.mode("overwrite").partitionBy("run_date").parquet(paths["classified"])
+    rows = _read_classified(spark, paths["classified"])
     clean = rows.where(F.col("reason").isNull()).drop("reason")
-    write_layer(songs.build_raw(clean, audit_at=audit_at), "raw", base + "/raw")
-    write_parquet(rows.where(F.col("reason").isNotNull()), base + "/quarantine", partition_by="run_date")
-    return {"raw": base + "/raw", "quarantine": base + "/quarantine"}
+    write_layer(songs.build_raw(clean, audit_at=audit_at), "raw", paths["raw"])
+    write_parquet(rows.where(F.col("reason").isNotNull()), paths["quarantine"], partition_by="run_date")
+    return paths
 
 
 # Cross-check SQL (DuckDB, feed tables registered as views by name).

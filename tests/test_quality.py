@@ -98,3 +98,16 @@ def test_drift_report_flags_each_status(spark):
     actual = C.actual_columns(spark, "t", spark.createDataFrame([], "a string, c date, b string, new int").schema)
     status = {r["column_name"]: r["status"] for r in C.drift_report(declared, actual).collect()}
     assert status == {"a": "ok", "b": "type_mismatch", "c": "position_mismatch", "gone": "missing", "new": "extra"}
+
+
+def test_quarantine_split_writes_both_tables(spark, data_root, tmp_path):
+    from layerkit.plans import gates
+    from layerkit.plans.layers import read_layer
+
+    wh = str(tmp_path / "wh")
+    rows = gates.quarantine_bad_feed_rows(spark, f"{data_root}/odd", warehouse=wh)
+    reasons = {r[0]: r[1] for r in rows.groupBy("reason").count().collect()}
+    assert read_layer(spark, "raw", f"{wh}/raw").count() == reasons[None]
+    quarantined = spark.read.parquet(f"{wh}/quarantine")
+    assert quarantined.count() == sum(n for r, n in reasons.items() if r is not None)
+    assert set(reasons) - {None} <= set(gates.QUARANTINE_REASONS)
