@@ -10,7 +10,7 @@ from layerkit.plans import songs
 from layerkit.plans import sql_snippets as S
 from layerkit.plans.clock import DEFAULT_AS_OF, DEFAULT_AUDIT_AT
 from layerkit.plans.layers import main_frame
-from layerkit.sources.storage import new_workspace
+from layerkit.sources.storage import committed_versions, new_workspace
 
 KEY = songs.MASTER_KEY
 ATTRS = songs.SONG_ATTRIBUTES
@@ -35,6 +35,26 @@ def current_song_attributes(spark: SparkSession, tables_dir: str, warehouse: str
     return H.current_view(spark.read.parquet(path), KEY, ATTRS)
 
 
+def merge_snapshot_into_current(spark: SparkSession, table_root: str, snapshot: DataFrame) -> DataFrame:
+    """Upsert one snapshot's main rows into the stored current table; return the new table.
+
+    The table is kept as committed versions ``v=<n>`` under ``table_root``:
+    the merge reads the latest committed version and writes the next one, so
+    a stopped merge leaves the previous version in force.  Keys are inserted,
+    or updated only from a later or equal date; merging a date twice changes
+    nothing.
+    """
+    versions = committed_versions(spark, table_root)
+    if versions:
+        state = spark.read.parquet(f"{table_root}/v={versions[-1]}")
+    else:
+        state = H.snapshot_state(snapshot.limit(0), KEY, "closing_date", ATTRS)
+    updates = H.snapshot_state(snapshot.where(F.col(KEY).isNotNull()), KEY, "closing_date", ATTRS)
+    target = f"{table_root}/v={(versions[-1] + 1) if versions else 0}"
+    H.merge_current(state, updates, KEY).write.mode("overwrite").parquet(target)
+    return H.current_view(spark.read.parquet(target), KEY, ATTRS)
+
+
 def song_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versions of each song's attributes: one row per period of unchanged values."""
     daily = H.consistent_daily_attributes(keyed_main(spark, tables_dir), KEY, "closing_date", ATTRS)

@@ -35,3 +35,18 @@ def new_workspace(spark: SparkSession, job: str, root: str | None = None) -> str
     """A fresh folder for one run of ``job`` under ``root`` or the shared folder."""
     base = (root or shared_root(spark)).rstrip("/")
     return f"{base}/layerkit/{job}/{uuid.uuid4().hex}"
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Version numbers ``n`` of the ``root/v=<n>`` folders whose write committed."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name[2:]))
+    return sorted(out)

@@ -28,7 +28,7 @@ from layerkit.plans import sql_snippets as S
 from layerkit.plans.layers import read_layer, write_layer
 from layerkit.sources import feed
 from layerkit.sources.files import table_exists
-from layerkit.sources.storage import new_workspace
+from layerkit.sources.storage import committed_versions, new_workspace
 
 DELIVERY_COLS = ["delivery_id", "run_date", "received_at"]
 
@@ -209,11 +209,7 @@ def stream_song_latest_plays(
         return f"{state_root}/v={batch_id}"
 
     def committed_before(batch_id: int) -> int | None:
-        if not table_exists(spark, state_root):
-            return None
-        versions = [
-            v for v in _list_versions(spark, state_root) if v < batch_id and table_exists(spark, version_path(v) + "/_SUCCESS")
-        ]
+        versions = [v for v in committed_versions(spark, state_root) if v < batch_id]
         return max(versions) if versions else None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -229,18 +225,6 @@ def stream_song_latest_plays(
     return spark.read.schema(_STATE_SCHEMA).parquet(version_path(last)).select("isrc", "run_date", "delivery_id", "plays")
 
 
-def _list_versions(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v="):
-            out.append(int(name[2:]))
-    return out
-
-
 # Cross-check SQL (DuckDB, feed tables registered as views by name) for the
 # final state of each stream.
 _ARRIVED = S.DELIVERY_STAMPS + """,

@@ -66,3 +66,19 @@ def test_incremental_history_equals_batch(spark):
         snap = everything.where(f"day = '{day}'")
         history = H.merge_history(history, snap, "song", "day", ATTRS)
     assert _table(history.select("song", "valid_from", "valid_to", "is_current", *ATTRS)) == batch
+
+
+def test_stored_merges_one_date_at_a_time(spark, data_root, tmp_path):
+    from layerkit.plans import song_history
+    from layerkit.plans.layers import main_frame
+
+    tables = f"{data_root}/sf0.001"
+    main = main_frame(spark, tables)
+    dates = sorted(r[0] for r in main.select("closing_date").distinct().collect())
+    root = str(tmp_path / "current")
+    order = dates[::-1] + dates[:3]
+    for day in order:
+        table = song_history.merge_snapshot_into_current(spark, root, main.where(f"closing_date = '{day}'"))
+    expected = song_history.current_song_attributes(spark, tables, warehouse=str(tmp_path / "batch"))
+    key = ["cm_song_id", "first_seen_date", "last_seen_date", "dates_seen"]
+    assert _table(table.select(*key)) == _table(expected.select(*key))
