@@ -55,6 +55,35 @@ def merge_snapshot_into_current(spark: SparkSession, table_root: str, snapshot:
     return H.current_view(spark.read.parquet(target), KEY, ATTRS)
 
 
+HISTORY_COLUMNS = [KEY, "valid_from", "valid_to", "is_current", *ATTRS]
+
+
+def merge_snapshot_into_history(spark: SparkSession, table_root: str, snapshot: DataFrame) -> DataFrame:
+    """Merge one newer snapshot's main rows into the stored history; return the new history.
+
+    Changed songs get their current version closed the day before the
+    snapshot and a new current version; new songs get a first version.  The
+    history is kept as committed versions ``v=<n>`` under ``table_root``, so
+    a stopped merge leaves the previous version in force.  Snapshots must
+    arrive in date order: one not later than the history's latest version is
+    refused.
+    """
+    daily = H.consistent_daily_attributes(snapshot.where(F.col(KEY).isNotNull()), KEY, "closing_date", ATTRS)
+    versions = committed_versions(spark, table_root)
+    if versions:
+        history = spark.read.parquet(f"{table_root}/v={versions[-1]}")
+        newest = history.agg(F.max("valid_from")).collect()[0][0]
+        day = daily.agg(F.min("closing_date")).collect()[0][0]
+        if newest is not None and day is not None and day <= newest:
+            raise ValueError(f"snapshot {day} is not later than the history's latest version {newest}")
+        merged = H.merge_history(history, daily, KEY, "closing_date", ATTRS)
+    else:
+        merged = H.build_versions(daily, KEY, "closing_date", ATTRS)
+    target = f"{table_root}/v={(versions[-1] + 1) if versions else 0}"
+    merged.select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target).select(*HISTORY_COLUMNS)
+
+
 def song_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versions of each song's attributes: one row per period of unchanged values."""
     daily = H.consistent_daily_attributes(keyed_main(spark, tables_dir), KEY, "closing_date", ATTRS)

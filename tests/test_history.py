@@ -82,3 +82,21 @@ def test_stored_merges_one_date_at_a_time(spark, data_root, tmp_path):
     expected = song_history.current_song_attributes(spark, tables, warehouse=str(tmp_path / "batch"))
     key = ["cm_song_id", "first_seen_date", "last_seen_date", "dates_seen"]
     assert _table(table.select(*key)) == _table(expected.select(*key))
+
+
+def test_stored_history_merged_in_date_order_equals_batch(spark, data_root, tmp_path):
+    import pytest
+
+    from layerkit.plans import song_history
+    from layerkit.plans.layers import main_frame
+
+    tables = f"{data_root}/sf0.001"
+    main = main_frame(spark, tables)
+    dates = sorted(r[0] for r in main.select("closing_date").distinct().collect())
+    root = str(tmp_path / "history")
+    for day in dates:
+        history = song_history.merge_snapshot_into_history(spark, root, main.where(f"closing_date = '{day}'"))
+    batch = song_history.song_attribute_history(spark, tables)
+    assert _table(history) == _table(batch.select(*song_history.HISTORY_COLUMNS))
+    with pytest.raises(ValueError, match="not later"):
+        song_history.merge_snapshot_into_history(spark, root, main.where(f"closing_date = '{dates[0]}'"))
