@@ -123,7 +123,7 @@ def split_quarantine(spark: SparkSession, tables_dir: str, warehouse: str | None
     """
     base = warehouse or new_workspace(spark, "quarantine")
     paths = {"classified": base + "/classified", "raw": base + "/raw", "quarantine": base + "/quarantine"}
-    classified_lines(spark, tables_dir).write.mode("overwrite").partitionBy("run_date").parquet(paths["classified"])
+    classified_lines(spark, tables_dir).write.mode("overwrite").parquet(paths["classified"])
     rows = _read_classified(spark, paths["classified"])
     clean = rows.where(F.col("reason").isNull()).drop("reason")
     write_layer(songs.build_raw(clean, audit_at=audit_at), "raw", paths["raw"])

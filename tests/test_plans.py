@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from layerkit.plans import songs
 from layerkit.plans.layers import read_layer, write_layer

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from layerkit.operators import contracts as C
 from layerkit.operators.quality import QualityError, enforce, reconcile_counts, staging_gate
