@@ -14,7 +14,7 @@ A run date's *current file* is its delivery with the latest ``received_at``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerkit.operators.joins import broadcast_if_small
@@ -46,15 +46,13 @@ def table_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_delivery(deliveries: DataFrame, by: str = "run_date") -> DataFrame:
     """One row per ``by`` value: its latest delivery (``delivery_id``, ``received_at``).
 
-    An aggregate, not a window: partial aggregation keeps the shuffle to one
-    row per group and map task.
+    A ranking window over the small delivery table, kept as a filter
+    (``rank = 1``) so that a feed stored partitioned by ``delivery_id`` can
+    be pruned to the chosen deliveries at scan time.
     """
-    best = F.max_by(F.struct("delivery_id", "received_at"), F.struct("received_at", "delivery_id"))
-    return (
-        deliveries.groupBy(by)
-        .agg(best.alias("_best"))
-        .select(by, F.col("_best.delivery_id").alias("delivery_id"), F.col("_best.received_at").alias("received_at"))
-    )
+    w = Window.partitionBy(by).orderBy(F.desc("received_at"), F.desc("delivery_id"))
+    ranked = deliveries.select(by, "delivery_id", "received_at").withColumn("_rank", F.row_number().over(w))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def current_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:

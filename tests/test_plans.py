@@ -69,3 +69,15 @@ def test_artist_totals_aggregate_before_shuffling(spark, data_root):
     text = plan(artist_play_totals(spark, f"{data_root}/sf0.001"))
     assert "partial_count" in text and "partial_max" in text
     assert "SortMergeJoin" not in text
+
+
+def test_feed_partitioned_by_delivery_is_pruned_to_current_files(spark, data_root, tmp_path):
+    import shutil
+
+    folder = tmp_path / "feed"
+    source = f"{data_root}/sf0.001"
+    spark.read.parquet(f"{source}/song_feed.parquet").write.partitionBy("delivery_id").parquet(str(folder / "song_feed.parquet"))
+    shutil.copy(f"{source}/feed_deliveries.parquet", folder / "feed_deliveries.parquet")
+    lines = feed.current_lines(spark, str(folder))
+    assert "dynamicpruningexpression(" in plan(lines)
+    assert lines.count() == feed.current_lines(spark, source).count()
