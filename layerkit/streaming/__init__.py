@@ -1 +1 @@
-"""streaming."""
+"""Structured Streaming jobs over arriving feed files."""
