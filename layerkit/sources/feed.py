@@ -28,7 +28,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def song_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "song_feed")
+    """The delivered lines with the feed's declared types: text business columns.
+
+    The casts are no-ops for a conforming file; a column stored with another
+    type (an all-empty column written as NULL-typed, a flag written as an
+    integer) is read as text like every staging field.  Column pruning and
+    filter pushdown still reach the scan.
+    """
+    from layerkit.plans.songs import FEED_COLUMNS
+
+    df = read_table(spark, tables_dir, "song_feed")
+    types = {"run_date": "string", "delivery_id": "bigint", "received_at": "timestamp"}
+    types.update({c: "string" for c in FEED_COLUMNS})
+    return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
 
 
 def feed_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,3 +74,19 @@ def test_gated_load_skips_views_of_the_bad_date(spark, feed_folder, tmp_path):
 def test_views_build_for_the_bad_date_fails(spark, feed_folder, tmp_path):
     with pytest.raises(Exception, match="unparseable counter"):
         loads.build_views_for_date(spark, feed_folder, run_date="2024-05-02", warehouse=str(tmp_path / "wh")).collect()
+
+
+def test_feed_columns_are_read_as_text_whatever_their_stored_type(spark, tmp_path):
+    from layerkit.sources import feed
+
+    # Made-up file: an all-empty column stored NULL-typed and a flag stored as an integer.
+    rows = [{"run_date": "2024-05-02", "delivery_id": 1, "received_at": _at(3, 1), "isrc": "ZZ1", "track": None, "explicit_track": 1}]
+    table = pa.Table.from_pylist(rows)
+    for c in songs.FEED_COLUMNS:
+        if c not in table.column_names:
+            table = table.append_column(c, pa.nulls(1))
+    pq.write_table(table.select(songs.FEED_ALL_COLUMNS), tmp_path / "song_feed.parquet", coerce_timestamps="us")
+    lines = feed.song_feed(spark, str(tmp_path))
+    assert {t for c, t in lines.dtypes if c in songs.FEED_COLUMNS} == {"string"}
+    raw = songs.build_raw(lines, audit_at=_at(5, 0)).collect()[0]
+    assert (raw["cr_isrc_id"], raw["cr_track_name"], raw["cr_explicit_content"]) == ("ZZ1", None, "1")
