@@ -1,0 +1,37 @@
+"""Connected components of a link table, by alternating star contractions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from layerkit.llm.tables import stored
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, root) for every node of ``links`` (a, b) but the roots themselves.
+
+    The root is the smallest node of a component.  Each round points the larger
+    neighbours of every node, then the smaller ones, at the smallest neighbour,
+    which shortens any path by a constant factor.  Minima are combined before
+    the shuffle and joins on a hot node can be split, so no node gathers its
+    neighbours in one task.  Rounds are written to the shared folder.
+    """
+    pair = lambda a, b: F.struct(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+    edges = stored(links.where("a <> b").select(pair("a", "b").alias("p")).select("p.*").distinct(), "links")
+    seen = _fingerprint(edges)
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        larger = both.where("b > a").join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = larger.groupBy("a").agg(F.min("b").alias("m"))
+        smaller = larger.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = stored(smaller.union(least.select("a", F.col("m").alias("b"))).distinct(), "links")
+        now = _fingerprint(edges)
+        if now == seen:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        seen = now
