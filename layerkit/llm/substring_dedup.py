@@ -3,9 +3,9 @@
 A byte is removed if a string of 100 bytes that covers it also starts earlier:
 in a document with a smaller id, or further ahead in the same one.
 
-1. Anchors: each window of 100 bytes names its 24-byte gram of smallest hash, so
-   equal windows name equal grams.  About one position in forty is an anchor.
-   Its context is the union of all windows that can name it, 176 bytes.
+1. Anchors: each window of 100 bytes names its first 24-byte gram of smallest
+   hash, so equal windows name equal grams.  About one position in forty is an
+   anchor.  Its context is the union of the windows that name it, 100 to 176 bytes.
 2. Grams that occur once are dropped.  Equal contexts are repeats as a whole:
    all but the first are removed and only the first goes on.
 3. Different contexts of one gram are sorted into an enhanced suffix array, whose
@@ -37,20 +37,22 @@ from layerkit.llm.tables import read_table, stored
 LEAST = 100
 GRAM = 24
 REACH = LEAST - GRAM  # bytes that a window may start before its gram
-MOST_CONTEXTS = 20_000
-BATCH_CONTEXTS = 10_000
+MOST_CONTEXTS = 8_000
+BATCH_CONTEXTS = 3_000
 
 _FACTORS = np.random.default_rng(31).integers(0, 2**64, 32, dtype=np.uint64) | np.uint64(1)
 
 
-def _sliding(values: np.ndarray, width: int, choose) -> np.ndarray:
-    """Smallest or largest of every ``width`` neighbours, by doubling."""
-    done = 1
+def _first_least(values: np.ndarray, width: int) -> np.ndarray:
+    """Where the first smallest of every ``width`` neighbours stands, by doubling."""
+    offsets, done = np.zeros(len(values), np.int16), 1
     while done < width:
         step = min(done, width - done)
-        values = choose(values[:-step], values[step:])
+        later = values[step:] < values[:-step]
+        offsets = np.where(later, offsets[step:] + np.int16(step), offsets[:-step])
+        values = np.minimum(values[:-step], values[step:])
         done += step
-    return values
+    return np.arange(len(offsets)) + offsets
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -58,25 +60,30 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def anchors(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions of the anchors of a text, hashes of their grams and of their contexts."""
+def anchors(raw: bytes) -> tuple[np.ndarray, ...]:
+    """Context start, hash of the gram, hash of the context, and its shape, for each anchor of a text.
+
+    The shape is 128 times the bytes before the gram plus the bytes over 100.
+    """
     n = len(raw)
     if n < LEAST:
-        return np.array([], np.int64), np.array([], np.int64), np.array([], np.int64)
+        return tuple(np.array([], np.int64) for _ in range(4))
     words = np.ndarray((n - 7,), "<u8", raw, strides=(1,))
     m = n - GRAM + 1
     grams = _mixed(words[:m] * _FACTORS[0] + _mixed(words[8 : m + 8] * _FACTORS[1] + words[16 : m + 16] * _FACTORS[2]))
-    least = _sliding(grams, REACH + 1, np.minimum)
-    edge = np.zeros(REACH, np.uint64)
-    at = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), REACH + 1, np.maximum) == grams)
-    padded = np.frombuffer(bytes(REACH) + raw + bytes(LEAST), np.uint8)
+    named = _first_least(grams, REACH + 1)  # for each window; never falls
+    starts = np.concatenate([[0], np.flatnonzero(np.diff(named)) + 1])
+    more = np.diff(np.concatenate([starts, [len(named)]])) - 1
+    at = named[starts]
+    shapes = (at - starts) * 128 + more
+    padded = np.frombuffer(raw + bytes(REACH), np.uint8)
     contexts = np.empty(len(at), np.uint64)
     for i in range(0, len(at), 4096):
-        part = at[i : i + 4096]
-        rows = np.lib.stride_tricks.sliding_window_view(padded, REACH + LEAST)[part].view("<u8")
-        sides = np.minimum(part, REACH) * 1000 + np.minimum(n - part, LEAST)
-        contexts[i : i + 4096] = _mixed((_mixed(rows * _FACTORS[: rows.shape[1]]) * _FACTORS[1 : rows.shape[1] + 1]).sum(axis=1) + sides.astype(np.uint64))
-    return at, grams[at].view(np.int64), contexts.view(np.int64)
+        rows = np.lib.stride_tricks.sliding_window_view(padded, LEAST + REACH)[starts[i : i + 4096]]
+        rows = np.where(np.arange(LEAST + REACH) < LEAST + more[i : i + 4096, None], rows, np.uint8(0)).view("<u8")
+        mixed = _mixed(rows * _FACTORS[: rows.shape[1]]) * _FACTORS[1 : rows.shape[1] + 1]
+        contexts[i : i + 4096] = _mixed(mixed.sum(axis=1) + shapes[i : i + 4096].astype(np.uint64))
+    return starts, grams[at].view(np.int64), contexts.view(np.int64), shapes
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -87,7 +94,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _anchor_table(keyed: DataFrame) -> DataFrame:
-    """(gram, context, doc, at): ``at`` holds the version in its upper and the position in its lower half."""
+    """(gram, context, doc, start, shape): ``start`` holds the version in its upper and the position in its lower half."""
 
     def find(batches):
         for batch in batches:
@@ -95,59 +102,55 @@ def _anchor_table(keyed: DataFrame) -> DataFrame:
             for start in range(0, batch.num_rows, 500):
                 found = [anchors(t.encode("utf-8", "replace")) for t in batch.column(2).slice(start, 500).to_pylist()]
                 counts = [len(f[0]) for f in found]
-                places, grams, contexts = (np.concatenate(x) for x in zip(*found))
+                places, grams, contexts, shapes = (np.concatenate(x) for x in zip(*found))
                 part = slice(start, start + len(found))
-                at = np.repeat(versions[part] << 32, counts) | places
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (grams, contexts, np.repeat(docs[part], counts), at)], names=["gram", "context", "doc", "at"]
-                )
+                start_and_version = np.repeat(versions[part] << 32, counts) | places
+                columns = (grams, contexts, np.repeat(docs[part], counts), start_and_version, shapes.astype(np.int32))
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["gram", "context", "doc", "start", "shape"])
 
-    return keyed.mapInArrow(find, "gram long, context long, doc long, at long")
+    return keyed.mapInArrow(find, "gram long, context long, doc long, start long, shape int")
 
 
 def _repeated_anchors(found: DataFrame) -> DataFrame:
-    """Anchors whose gram occurs again: (gram, doc, at, copy).
+    """Anchors whose gram occurs again: (gram, doc, start, shape, copy).
 
     ``copy`` marks those whose whole context occurs earlier; the others are the
     first of several contexts.
     """
-    place = F.struct("doc", "at")
+    place = F.struct("doc", "start")
     by_context = found.withColumn("copy", place > F.min(place).over(Window.partitionBy("gram", "context")))
     gram = Window.partitionBy("gram")
     several = by_context.withColumn("several", F.min("context").over(gram) < F.max("context").over(gram))
-    return several.where("copy or several").select("gram", "doc", "at", "copy")
+    return several.where("copy or several").select("gram", "doc", "start", "shape", "copy")
 
 
 def _contexts(keyed: DataFrame, firsts: DataFrame) -> DataFrame:
-    """(gram, doc, start, core, context): the bytes around each anchor, ``core`` bytes of them before it."""
-    wanted = firsts.groupBy("doc", F.shiftright("at", 32).alias("version")).agg(
-        F.collect_set(F.struct("gram", F.col("at").bitwiseAND(F.lit(2**32 - 1)).alias("place"))).alias("wanted")
-    )
+    """(gram, doc, start, core, context): the context of each anchor, ``core`` bytes of it before the gram."""
+    wanted = firsts.groupBy("doc", F.shiftright("start", 32).alias("version")).agg(F.collect_set(F.struct("gram", "start", "shape")).alias("wanted"))
     rows = keyed.join(wanted, ["doc", "version"])
-    pieces = rows.select("doc", "version", F.encode("text", "utf-8").alias("raw"), F.explode("wanted").alias("w"))
-    start = F.greatest(F.col("w.place") - REACH, F.lit(0))
+    pieces = rows.select("doc", F.encode("text", "utf-8").alias("raw"), F.explode("wanted").alias("w"))
+    first = (F.col("w.start").bitwiseAND(F.lit(2**32 - 1)) + 1).cast("int")
     return pieces.select(
-        F.col("w.gram").alias("gram"),
-        "doc",
-        (F.shiftleft("version", 32) + start).alias("start"),
-        (F.col("w.place") - start).cast("int").alias("core"),
-        F.substring("raw", (start + 1).cast("int"), (F.col("w.place") + LEAST - start).cast("int")).alias("context"),
-    )
+        "w.gram", "doc", "w.start", F.shiftright("w.shape", 7).alias("core"), F.substring("raw", first, F.col("w.shape") % 128 + LEAST).alias("context")
+    ).distinct()
 
 
 def _halves(rows: DataFrame, low: int, high: int) -> list[tuple[DataFrame, int, int]]:
-    """Cut contexts of windows that start ``low`` to ``high`` bytes before the gram into two ranges."""
-    middle = (low + high) // 2
-    out = []
+    """Cut the contexts of windows that start ``low`` to ``high`` bytes before the gram into two ranges."""
+    middle, out = (low + high) // 2, []
     for a, b in ((low, middle), (middle + 1, high)):
         first = F.greatest(F.col("core") - b, F.lit(0))
-        context = F.substring("context", first + 1, F.col("core") - a + LEAST - first)
-        core = F.col("core") - first
-        cut = rows.select("gram", "doc", (F.col("start") + first).alias("start"), core.alias("core"), context.alias("context"))
-        # All windows of the range hold the bytes from a before the gram to b short of its reach.
-        shared = F.substring("context", F.greatest(F.col("core") - a, F.lit(0)) + 1, F.lit(LEAST - b + a))
-        cut = cut.where((F.length("context") >= LEAST) & (F.col("core") >= a))
-        out.append((cut.withColumn("gram", F.xxhash64("gram", F.lit(a), shared)), a, b))
+        last = F.least(F.col("core") - a, F.length("context") - LEAST)
+        # Every window of the range holds these bytes.
+        shared = F.substring("context", F.col("core") - a + 1, F.lit(LEAST - b + a))
+        cut = rows.where(first <= last).select(
+            F.xxhash64("gram", F.lit(a), shared).alias("gram"),
+            "doc",
+            (F.col("start") + first).alias("start"),
+            (F.col("core") - first).alias("core"),
+            F.substring("context", first + 1, last - first + LEAST).alias("context"),
+        )
+        out.append((cut, a, b))
     return out
 
 
@@ -191,10 +194,7 @@ def _compared(rows: DataFrame) -> DataFrame:
 def removed_spans(keyed: DataFrame) -> DataFrame:
     """(doc, start, length) of all removed strings; ``start`` also holds the version."""
     repeated = stored(_repeated_anchors(_anchor_table(keyed)), "repeat-anchors")
-    place = F.col("at").bitwiseAND(F.lit(2**32 - 1))
-    reach = F.least(place, F.lit(REACH))
-    # A context may be longer than the text goes on; spans are cut at its end.
-    spans = [repeated.where("copy").select("doc", (F.col("at") - reach).alias("start"), (reach + LEAST).alias("length"))]
+    spans = [repeated.where("copy").select("doc", "start", (F.col("shape") % 128 + LEAST).cast("long").alias("length"))]
     ranges = [(stored(_contexts(keyed, repeated.where("not copy")), "repeat-contexts"), 0, REACH)]
     while ranges:
         rows, low, high = ranges.pop()

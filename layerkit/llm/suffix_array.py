@@ -9,7 +9,7 @@ _PACKED = 7  # symbols of nine bits in one 64-bit key
 
 def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order of the keys and the rank of each, equal keys sharing one."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     ordered = keys[order]
     ranks = np.empty(len(keys), np.int64)
     ranks[order] = np.cumsum(np.concatenate([[1], ordered[1:] != ordered[:-1]]))
