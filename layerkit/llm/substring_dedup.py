@@ -165,8 +165,18 @@ def _spans_of_batch(grams_table: pa.Table) -> pa.RecordBatch:
     # The first place of a repeat stays, also where several contexts show it.
     head = bounds[:-1][repeat]
     later = (doc != doc[head]) | (start != start[head])
-    spans = np.unique(np.stack([doc[later], start[later], lengths[repeat[later]]], axis=1), axis=0)
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in spans.T.copy()], names=["doc", "start", "length"])
+    doc, start, length = doc[later], start[later], lengths[repeat[later]]
+    if not len(doc):
+        return pa.RecordBatch.from_pydict({"doc": doc, "start": start, "length": length})
+    # Overlapping spans of a text become one: texts are laid out far apart on one line.
+    order = np.lexsort((start, doc))
+    doc, start, length = doc[order], start[order], length[order]
+    text = np.cumsum(np.concatenate([[0], (np.diff(doc) != 0) | (np.diff(start >> 32) != 0)]))
+    line = (text << 33) + (start & 0xFFFFFFFF)
+    reached = np.maximum.accumulate(line + length)
+    first = np.flatnonzero(np.concatenate([[True], line[1:] > reached[:-1]]))
+    last = np.concatenate([first[1:], [len(line)]]) - 1
+    return pa.RecordBatch.from_pydict({"doc": doc[first], "start": start[first], "length": reached[last] - line[first]})
 
 
 def _compared(rows: DataFrame) -> DataFrame:
