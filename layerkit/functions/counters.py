@@ -22,9 +22,7 @@ from pyspark.sql import functions as F
 # The characters treated as whitespace around a value: space, tab, CR, LF.
 WHITESPACE = " \t\r\n"
 # Original text whose comma-free form is: edge whitespace, optional sign, digits.
-_SHAPE = "^[ \\t\\r\\n,]*[+-]?[0-9,]*[0-9][0-9,]*[ \\t\\r\\n,]*$"
-# Texts this short hold at most 18 digits, which always fit in 64 bits.
-_SAFE_LENGTH = 19
+_SHAPE = "^[ \\t\\r\\n,]*[+-]?[0-9,]*[0-9][0-9,]*[ \\t\\r\\n,]*\\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -50,8 +48,7 @@ def _parsed(c: Column) -> Column:
 def is_counter_like(c: Column | str) -> Column:
     """True for a non-blank value the counter rule accepts (sign, digits, 64 bits)."""
     c = _col(c)
-    fits = (F.char_length(c) < _SAFE_LENGTH) | _digits(c).try_cast("bigint").isNotNull()
-    return (~is_blank(c)) & c.rlike(_SHAPE) & fits
+    return (~is_blank(c)) & _parsed(c).isNotNull()
 
 
 def counter_parses(c: Column | str) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from layerkit.functions.counters import counter_parses
 from layerkit.functions.dates import valid_month_day_year
 from layerkit.functions.text import empty_to_null
+from layerkit.operators.joins import materialize
 from layerkit.operators.quality import enforce, staging_gate
 from layerkit.plans import songs
 from layerkit.plans import sql_snippets as S
@@ -20,7 +21,6 @@ from layerkit.plans.clock import DEFAULT_AUDIT_AT
 from layerkit.plans.layers import write_layer
 from layerkit.plans.profiles import top_isrc_frequencies
 from layerkit.sources import feed
-from layerkit.sources.files import write_parquet
 from layerkit.sources.storage import new_workspace
 
 QUARANTINE_REASONS = ("null_key", "repeated_key", "bad_release_date", "bad_counter")
@@ -50,15 +50,12 @@ def gate_frequency_report(spark: SparkSession, tables_dir: str, n: int = 20) ->
 def quarantine_reasons(lines: DataFrame) -> DataFrame:
     """Add ``reason``: the first failing rule of each line, NULL for clean lines.
 
-    Repeated keys are counted with a window over (file, key) on keyed lines
-    only, so lines without a key never pile up in one task.
+    Repeated keys are found with an aggregate that combines before its shuffle,
+    and this short list is joined back, so the lines of a hot key stay spread.
     """
     key = empty_to_null("isrc")
-    keyed = lines.where(key.isNotNull()).withColumn(
-        "_repeats", F.count(F.lit(1)).over(Window.partitionBy("delivery_id", "isrc"))
-    )
-    unkeyed = lines.where(key.isNull()).withColumn("_repeats", F.lit(None).cast("long"))
-    both = keyed.unionByName(unkeyed)
+    counts = lines.where(key.isNotNull()).groupBy("delivery_id", "isrc").agg(F.count(F.lit(1)).alias("_repeats"))
+    both = lines.join(materialize(counts.where("_repeats > 1")), ["delivery_id", "isrc"], "left")
     release = empty_to_null("release_date")
     bad_counter = None
     for f, _, _, _ in songs.COUNTED_PLATFORMS:
@@ -119,7 +116,8 @@ def split_quarantine(spark: SparkSession, tables_dir: str, warehouse: str | None
     """Write clean lines to the raw load and quarantined lines to a quarantine table.
 
     The reasons are computed once into a classified table; both outputs read
-    it.  Returns the paths of the classified, raw and quarantine tables.
+    it.  The quarantine table is replaced as a whole, so a date that is clean by
+    now keeps no line of an earlier run.  Returns the paths of the three tables.
     """
     base = warehouse or new_workspace(spark, "quarantine")
     paths = {"classified": base + "/classified", "raw": base + "/raw", "quarantine": base + "/quarantine"}
@@ -127,7 +125,8 @@ def split_quarantine(spark: SparkSession, tables_dir: str, warehouse: str | None
     rows = _read_classified(spark, paths["classified"])
     clean = rows.where(F.col("reason").isNull()).drop("reason")
     write_layer(songs.build_raw(clean, audit_at=audit_at), "raw", paths["raw"])
-    write_parquet(rows.where(F.col("reason").isNotNull()), paths["quarantine"], partition_by="run_date")
+    held = rows.where(F.col("reason").isNotNull()).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    held.partitionBy("run_date").parquet(paths["quarantine"])
     return paths
 
 

@@ -64,11 +64,19 @@ def load_raw_layer(spark: SparkSession, tables_dir: str, audit_at=DEFAULT_AUDIT_
     return read_layer(spark, "raw", path)
 
 
-def _stored_raw(spark, tables_dir, audit_at, warehouse):
+def _stored_raw(spark, tables_dir, audit_at, warehouse, run_date: str | None = None):
+    """The warehouse folder and its raw table, loaded first if absent.
+
+    Without a warehouse the table serves this call alone, so only ``run_date``
+    is loaded if one is given.
+    """
     base = warehouse or new_workspace(spark, "layers")
     raw_path = base + "/raw"
     if not table_exists(spark, raw_path):
-        write_layer(raw_frame(spark, tables_dir, audit_at), "raw", raw_path)
+        raw = raw_frame(spark, tables_dir, audit_at)
+        if run_date is not None and warehouse is None:
+            raw = songs.filter_snapshot(raw, run_date)
+        write_layer(raw, "raw", raw_path)
     return base, read_layer(spark, "raw", raw_path)
 
 
@@ -118,7 +126,7 @@ def select_snapshot(spark: SparkSession, tables_dir: str, run_date: str = DEFAUL
     The comparison is on text, so a value naming no partition gives no rows.
     The predicate is a partition filter: only that directory is read.
     """
-    _, raw = _stored_raw(spark, tables_dir, audit_at, warehouse)
+    _, raw = _stored_raw(spark, tables_dir, audit_at, warehouse, run_date)
     return songs.filter_snapshot(raw, run_date)
 
 

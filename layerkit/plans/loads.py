@@ -9,10 +9,12 @@ nothing.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerkit.operators.joins import broadcast_if_small
+from layerkit.operators.joins import broadcast_if_small, materialize
 from layerkit.operators.quality import staging_gate
 from layerkit.plans import songs
 from layerkit.plans import sql_snippets as S
@@ -44,7 +46,8 @@ def load_raw_for_date(
     """Load one run date's current file into raw partition ``run_date``.
 
     Raises ``NoStagingFile`` when no file was delivered for that exact text.
-    A file without lines writes nothing and returns no rows.
+    A file without lines writes nothing, is reported in the log and returns no
+    rows, whatever an earlier file of that date has left in the partition.
     """
     if not isinstance(run_date, str):
         raise TypeError("run_date must be one string argument")
@@ -52,6 +55,9 @@ def load_raw_for_date(
     if current.limit(1).count() == 0:
         raise NoStagingFile(f"no staging file delivered for run date {run_date!r}")
     lines = feed.lines_of(feed.song_feed(spark, tables_dir), current)
+    if lines.isEmpty():
+        logging.getLogger(__name__).warning("the staging file of run date %s has no lines; nothing is loaded", run_date)
+        return spark.createDataFrame([], songs.LAYER_SCHEMAS["raw"])
     path = (warehouse or new_workspace(spark, "load_raw_for_date")) + "/raw"
     write_layer(songs.build_raw(lines, run_date=run_date, audit_at=audit_at), "raw", path)
     return songs.filter_snapshot(read_layer(spark, "raw", path), run_date)
@@ -70,7 +76,7 @@ def build_main_for_date(
     The snapshot filter is a partition filter on the raw scan.  A value naming
     no raw partition yields no rows and leaves main untouched.
     """
-    base, raw = _stored_raw(spark, tables_dir, audit_at, warehouse)
+    base, raw = _stored_raw(spark, tables_dir, audit_at, warehouse, run_date)
     snapshot = songs.filter_snapshot(raw, run_date)
     path = base + "/main"
     write_layer(songs.build_main(snapshot, as_of=as_of, audit_at=audit_at, run_date=run_date), "main", path)
@@ -88,7 +94,7 @@ def build_views_for_date(
 
     An unparseable counter fails the write, which then commits nothing.
     """
-    base, raw = _stored_raw(spark, tables_dir, audit_at, warehouse)
+    base, raw = _stored_raw(spark, tables_dir, audit_at, warehouse, run_date)
     snapshot = songs.filter_snapshot(raw, run_date)
     path = base + "/views"
     write_layer(songs.build_views(snapshot, audit_at=audit_at, run_date=run_date), "views", path)
@@ -108,7 +114,8 @@ def load_all_dates_gated(
     one raw write, then main and views from the stored raw partitions of those
     dates.  A date whose counters do not parse gets no views partition (its
     views build fails alone) while other dates proceed.  The report counts
-    what each layer holds per date, reconciling the three layers.
+    what this run wrote to each layer per date: partitions that an earlier run
+    left behind for a date that fails now are not counted.
     """
     base = warehouse or new_workspace(spark, "load_all_dates_gated")
     current = feed.current_deliveries(spark, tables_dir)
@@ -127,12 +134,13 @@ def load_all_dates_gated(
     passed_dates = [r["run_date"] for r in verdict.where("gate_passed").select("run_date").collect()]
     loaded = raw.where(F.col("closing_date").isin(passed_dates))
     write_layer(songs.build_main(loaded, as_of=as_of, audit_at=audit_at), "main", main_path)
-    ok_dates = broadcast_if_small(
+    parsed = materialize(
         delivery_facts(spark, tables_dir)
         .join(passing, "delivery_id", "left_semi")
         .where("counters_ok")
         .select(F.col("run_date").alias("closing_date"))
     )
+    ok_dates = broadcast_if_small(parsed)
     write_layer(songs.build_views(loaded.join(ok_dates, "closing_date", "left_semi"), audit_at=audit_at), "views", views_path)
 
     def counts(layer, path, name):
@@ -140,14 +148,17 @@ def load_all_dates_gated(
             F.count(F.lit(1)).alias(name)
         )
 
-    report = verdict.select("run_date", "gate_passed", "first_failure")
+    report = verdict.select("run_date", "gate_passed", "first_failure").join(
+        parsed.select(F.col("closing_date").alias("run_date"), F.lit(True).alias("views_written")), "run_date", "left"
+    )
+    written = {"raw_rows": F.col("gate_passed"), "main_rows": F.col("gate_passed"), "views_rows": F.col("views_written")}
     for layer, path, name in (("raw", raw_path, "raw_rows"), ("main", main_path, "main_rows"), ("views", views_path, "views_rows")):
         report = report.join(counts(layer, path, name), "run_date", "left")
     return report.select(
         "run_date",
         "gate_passed",
         "first_failure",
-        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("raw_rows", "main_rows", "views_rows")],
+        *[F.coalesce(F.when(by_this_run, F.col(c)), F.lit(0)).cast("long").alias(c) for c, by_this_run in written.items()],
     )
 
 
@@ -162,7 +173,7 @@ def restart_interrupted_backfill(
     tables_dir: str,
     audit_at=DEFAULT_AUDIT_AT,
     warehouse: str | None = None,
-    dates_per_job: int | None = None,
+    dates_per_job: int = 10,
 ) -> DataFrame:
     """Backfill raw so that a stop at any point plus a restart gives the uninterrupted table.
 
@@ -170,8 +181,7 @@ def restart_interrupted_backfill(
     overwrite (a rewritten date loses any partial files a stopped job left)
     and only then records those dates in a commit log next to the table.  On
     restart, dates in the log are skipped and all others are rewritten.
-    ``dates_per_job`` bounds how much a stop can cost (default: all pending
-    dates in one job).
+    ``dates_per_job`` bounds how much a stop can cost.
     """
     base = warehouse or new_workspace(spark, "restart_interrupted_backfill")
     raw_path, log_path = base + "/raw", base + "/_committed_dates"
@@ -179,9 +189,8 @@ def restart_interrupted_backfill(
     current = feed.current_lines(spark, tables_dir)
     all_dates = sorted(r["run_date"] for r in current.select("run_date").distinct().collect())
     pending = [d for d in all_dates if d not in _committed_dates(spark, log_path)]
-    step = dates_per_job or max(len(pending), 1)
-    for i in range(0, len(pending), step):
-        batch = pending[i : i + step]
+    for i in range(0, len(pending), dates_per_job):
+        batch = pending[i : i + dates_per_job]
         write_layer(frame.where(F.col("closing_date").isin(batch)), "raw", raw_path)
         spark.createDataFrame([(d,) for d in batch], "run_date string").coalesce(1).write.mode("append").parquet(log_path)
     return read_layer(spark, "raw", raw_path)

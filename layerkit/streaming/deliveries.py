@@ -1,7 +1,8 @@
 """Structured Streaming over arriving feed files.
 
-Feed lines arrive as Parquet files (one or more deliveries per file; all
-lines of a delivery in the same file).  Each stream is a file source with a
+Feed lines arrive as Parquet files.  A file may hold several deliveries and a
+delivery may be spread over several files and batches; when a later part of it
+arrives, the whole delivery is read again from the source.  Each stream is a file source with a
 checkpoint, so every file is processed in exactly one committed micro-batch
 and a restarted query resumes after the last committed batch.  Sinks are
 ``foreachBatch`` functions whose writes are idempotent per batch id: a batch
@@ -72,6 +73,20 @@ def _write_batch_file(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def whole_deliveries(batch: DataFrame, source: str, earlier: DataFrame) -> DataFrame:
+    """The batch's lines, with all lines so far of deliveries that had a part in an earlier batch.
+
+    Only the ids of such deliveries reach the driver; they are pushed to the scan.
+    """
+    seen = earlier.select("delivery_id").distinct()
+    again = [r["delivery_id"] for r in batch.select("delivery_id").distinct().join(seen, "delivery_id").collect()]
+    if not again:
+        return batch
+    continued = F.coalesce(F.col("delivery_id").isin(again), F.lit(False))
+    stored = batch.sparkSession.read.schema(batch.schema).parquet(source)
+    return batch.where(~continued).unionByName(stored.where(F.col("delivery_id").isin(again)))
+
+
 def stream_deliveries_to_raw(
     spark: SparkSession,
     tables_dir: str,
@@ -82,28 +97,30 @@ def stream_deliveries_to_raw(
     """Stream deliveries into raw Avro; each delivery replaces its run date's partition.
 
     Within a batch, only the latest delivery per run date matters; it is
-    applied when it arrived after the delivery that last wrote that partition
-    (from the applied-deliveries log), so a replayed or reordered batch never
+    applied unless a later one has already written that partition (from the
+    applied-deliveries log), so a replayed or reordered batch never
     brings back an older file.  audit_date is the delivery's arrival time.
     """
     base = warehouse or new_workspace(spark, "stream_deliveries_to_raw")
     raw_path, log_path = base + "/raw", base + "/_applied"
+    source = source or table_glob(tables_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrivals = feed.delivery_stamps(batch)
+        applied = _read_log(spark, log_path, _LOG_SCHEMA).where(F.col("batch_id") < batch_id)
+        arrived = whole_deliveries(batch, source, applied)
+        arrivals = feed.delivery_stamps(arrived)
         best = F.max_by(F.struct(*DELIVERY_COLS), F.struct("received_at", "delivery_id"))
         newest = arrivals.groupBy("run_date").agg(best.alias("_b")).select("_b.*")
-        applied = _read_log(spark, log_path, _LOG_SCHEMA).where(F.col("batch_id") < batch_id)
         last = applied.groupBy("run_date").agg(F.max(F.struct("received_at", "delivery_id")).alias("_last"))
         winners = newest.join(last, "run_date", "left").where(
-            F.col("_last").isNull() | (F.struct("received_at", "delivery_id") > F.col("_last"))
+            F.col("_last").isNull() | (F.struct("received_at", "delivery_id") >= F.col("_last"))
         ).select(*DELIVERY_COLS)
         winners = materialize(winners)
-        lines = feed.restamp(batch, winners)
+        lines = feed.restamp(arrived, winners)
         write_layer(songs.build_raw(lines, audit_at=F.col("received_at")), "raw", raw_path)
         _write_batch_file(winners, log_path, batch_id)
 
-    _run(feed_stream(spark, source or table_glob(tables_dir), files_per_batch), handle, base + "/_checkpoint")
+    _run(feed_stream(spark, source, files_per_batch), handle, base + "/_checkpoint")
     return read_layer(spark, "raw", raw_path)
 
 
@@ -145,26 +162,31 @@ def stream_delivery_monitor(
 
     Each batch emits one row per delivery it contains into a batch-keyed
     output, so a replayed batch replaces its own rows instead of adding more.
+    A delivery that arrived in parts is reported once, as of its last part.
     """
     base = warehouse or new_workspace(spark, "stream_delivery_monitor")
     out_path, log_path = base + "/report", base + "/_seen"
+    source = source or table_glob(tables_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrivals = materialize(feed.delivery_stamps(batch))
-        stats = gate_stats(batch, "isrc", by=["delivery_id"]).join(arrivals, "delivery_id").select(
+        earlier = _read_log(spark, log_path, _LOG_SCHEMA).where(F.col("batch_id") < batch_id).select(*DELIVERY_COLS)
+        arrived = whole_deliveries(batch, source, earlier)
+        arrivals = materialize(feed.delivery_stamps(arrived))
+        stats = gate_stats(arrived, "isrc", by=["delivery_id"]).join(arrivals, "delivery_id").select(
             *DELIVERY_COLS,
             F.col("lines").alias("line_count"),
             F.col("null_keys"),
             F.col("repeated_keys").alias("repeated_key_lines"),
         )
-        earlier = _read_log(spark, log_path, _LOG_SCHEMA).where(F.col("batch_id") < batch_id).select(*DELIVERY_COLS)
         known = earlier.unionByName(arrivals)
         report = arrival_flags(stats, known)
         _write_batch_file(report, out_path, batch_id)
         _write_batch_file(arrivals, log_path, batch_id)
 
-    _run(feed_stream(spark, source or table_glob(tables_dir), files_per_batch), handle, base + "/_checkpoint")
-    return _read_log(spark, out_path, _MONITOR_SCHEMA).drop("batch_id")
+    _run(feed_stream(spark, source, files_per_batch), handle, base + "/_checkpoint")
+    report = _read_log(spark, out_path, _MONITOR_SCHEMA)
+    columns = [c for c in report.columns if c != "batch_id"]
+    return report.groupBy("delivery_id").agg(F.max_by(F.struct(*columns), "batch_id").alias("_last")).select("_last.*")
 
 
 _STATE_SCHEMA = "isrc string, run_date string, received_at timestamp, delivery_id bigint, plays bigint"
@@ -184,7 +206,8 @@ def latest_plays_update(state: DataFrame, lines: DataFrame) -> DataFrame:
         .agg(F.max(songs.line_total()).alias("plays"))
     )
     both = state.unionByName(per_delivery)
-    order = F.struct("run_date", "received_at", "delivery_id")
+    # Parts of one delivery tie up to the plays, of which the largest counts.
+    order = F.struct("run_date", "received_at", "delivery_id", "plays")
     best = F.max_by(F.struct("run_date", "received_at", "delivery_id", "plays"), order)
     return both.groupBy("isrc").agg(best.alias("_b")).select("isrc", "_b.*")
 

@@ -89,3 +89,14 @@ def test_age_ignores_session_time_zone(spark):
         assert got == 152 * 86400
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_counter_predicate_agrees_with_the_parser_on_line_separators(spark):
+    from pyspark.sql import functions as F
+
+    from layerkit.functions.counters import counter_parses, parse_grouped_int
+
+    values = ["12", "12 ", "12\u0085", "12\n", " 12", "1,2", "9" * 19, "", None, "-"]
+    rows = spark.createDataFrame([(v,) for v in values], "v string")
+    found = rows.select("v", counter_parses("v").alias("ok"), parse_grouped_int("v", on_error="null").alias("n")).collect()
+    assert [r["ok"] for r in found] == [r["n"] is not None for r in found]

@@ -98,3 +98,48 @@ def test_stream_resumes_without_loss_or_duplicates(spark, small, tmp_path, job,
     con = compare.duck(small)
     problem = compare.diff(result, con, getattr(deliveries, name.upper() + "_SQL"))
     assert problem is None, problem
+
+
+def _split_delivery(tmp_path, small):
+    """One delivery's lines dealt over two files that arrive in different batches (test input)."""
+    folder, files = _landing(tmp_path, small)
+    path, part = files[-1]
+    half = part.num_rows // 2
+    for i, rows in enumerate((part.slice(0, half), part.slice(half))):
+        pq.write_table(rows, path.with_name(f"part-{i}.parquet"))
+        time.sleep(0.05)
+    return folder, part
+
+
+def test_delivery_spread_over_batches_is_complete(spark, small, tmp_path):
+    folder, part = _split_delivery(tmp_path, small)
+    base = str(tmp_path / "wh")
+    raw = deliveries.stream_deliveries_to_raw(spark, small, warehouse=base + "1", source=str(folder), files_per_batch=1)
+    assert raw.count() == part.num_rows
+    monitor = deliveries.stream_delivery_monitor(spark, small, warehouse=base + "2", source=str(folder), files_per_batch=1)
+    assert [r["line_count"] for r in monitor.collect()] == [part.num_rows]
+    plays = deliveries.stream_song_latest_plays(spark, small, warehouse=base + "3", source=str(folder), files_per_batch=1)
+    whole = deliveries.stream_song_latest_plays(spark, small, warehouse=base + "4", source=str(folder))
+    assert sorted(map(tuple, plays.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_empty_resend_reports_no_rows(spark, small, tmp_path):
+    from datetime import datetime
+
+    from layerkit.plans import loads
+    from layerkit.sources import feed
+
+    base, date = str(tmp_path / "wh"), "2024-05-21"
+    assert loads.load_raw_for_date(spark, small, date, warehouse=base).count() > 0
+    later = tmp_path / "later"
+    feed.song_feed(spark, small).write.parquet(f"{later}/song_feed.parquet")
+    sent = feed.feed_deliveries(spark, small)
+    # A made-up header-only file that replaces the date's earlier one.
+    row = [(10**6, date, f"song_data_{date}.csv", datetime(2025, 1, 1))]
+    sent.unionByName(spark.createDataFrame(row, "delivery_id long, run_date string, file_name string, received_at timestamp")).write.parquet(
+        f"{later}/feed_deliveries.parquet"
+    )
+    assert loads.load_raw_for_date(spark, str(later), date, warehouse=base).count() == 0
+    loads.load_all_dates_gated(spark, small, warehouse=base)
+    report = {r["run_date"]: r for r in loads.load_all_dates_gated(spark, str(later), warehouse=base).collect()}
+    assert not report[date]["gate_passed"] and report[date]["raw_rows"] == report[date]["views_rows"] == 0
