@@ -57,7 +57,8 @@ def contract_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declared versus actual columns of every layer (schemas only, no data scan)."""
     contract_rows = feed.table_contracts(spark, tables_dir)
     frames = layer_frames(spark, tables_dir)
-    frames["staging"] = feed.song_feed(spark, tables_dir).select(*songs.FEED_COLUMNS)
+    # The feed as stored, without the stamps of its delivery: types, order and further columns are what is compared.
+    frames["staging"] = feed.read_table(spark, tables_dir, "song_feed").drop("run_date", "delivery_id", "received_at")
     actual = reduce(
         DataFrame.unionByName,
         [C.actual_columns(spark, t, frames[t].schema) for t in ("staging", "raw", "main", "views")],

@@ -65,22 +65,24 @@ def merge_snapshot_into_history(spark: SparkSession, table_root: str, snapshot:
     snapshot and a new current version; new songs get a first version.  The
     history is kept as committed versions ``v=<n>`` under ``table_root``, so
     a stopped merge leaves the previous version in force.  Snapshots must
-    arrive in date order: one not later than the history's latest version is
-    refused.
+    arrive in date order: one not later than the last merged one is refused,
+    also if that one changed no song.  ``merged_through`` keeps its date.
     """
     daily = H.consistent_daily_attributes(snapshot.where(F.col(KEY).isNotNull()), KEY, "closing_date", ATTRS)
+    day, last_day = snapshot.agg(F.min("closing_date"), F.max("closing_date")).first()
     versions = committed_versions(spark, table_root)
+    through = None
     if versions:
         history = spark.read.parquet(f"{table_root}/v={versions[-1]}")
-        newest = history.agg(F.max("valid_from")).collect()[0][0]
-        day = daily.agg(F.min("closing_date")).collect()[0][0]
-        if newest is not None and day is not None and day <= newest:
-            raise ValueError(f"snapshot {day} is not later than the history's latest version {newest}")
+        through = history.agg(F.max("merged_through")).first()[0]
+        if through is not None and day is not None and day <= through:
+            raise ValueError(f"snapshot {day} is not later than the last merged one, {through}")
         merged = H.merge_history(history, daily, KEY, "closing_date", ATTRS)
     else:
         merged = H.build_versions(daily, KEY, "closing_date", ATTRS)
     target = f"{table_root}/v={(versions[-1] + 1) if versions else 0}"
-    merged.select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(target)
+    stamped = merged.select(*HISTORY_COLUMNS, F.lit(last_day or through).cast("string").alias("merged_through"))
+    stamped.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target).select(*HISTORY_COLUMNS)
 
 

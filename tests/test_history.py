@@ -100,3 +100,21 @@ def test_stored_history_merged_in_date_order_equals_batch(spark, data_root, tmp_
     assert _table(history) == _table(batch.select(*song_history.HISTORY_COLUMNS))
     with pytest.raises(ValueError, match="not later"):
         song_history.merge_snapshot_into_history(spark, root, main.where(f"closing_date = '{dates[0]}'"))
+
+
+def test_late_snapshot_is_refused_after_one_without_changes(spark, data_root, tmp_path):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from layerkit.plans import song_history
+    from layerkit.plans.layers import main_frame
+
+    main = main_frame(spark, f"{data_root}/sf0.001")
+    first = main.where(F.col("closing_date") == main.agg(F.min("closing_date")).first()[0])
+    # Made up for the test: the same songs on three days.
+    on = lambda day: first.withColumn("closing_date", F.lit(day))
+    root = str(tmp_path / "history")
+    for day in ("2024-07-01", "2024-07-03"):
+        song_history.merge_snapshot_into_history(spark, root, on(day))
+    with pytest.raises(ValueError, match="not later"):
+        song_history.merge_snapshot_into_history(spark, root, on("2024-07-02"))
