@@ -83,7 +83,7 @@ def repetition_plan(sized: DataFrame, targets: DataFrame) -> DataFrame:
     edges = (
         binned.withColumn("before", F.sum("bin_size").over(up_to) - F.col("bin_size"))
         .join(plan.select(F.col("source").alias("of"), "rest"), F.col("source").eqNullSafe(F.col("of")))
-        .where((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("bin_size")))
+        .where((F.col("rest") > 0) & (F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("bin_size")))
         .select("of", F.col("bin").alias("edge"), "rest", "before")
     )
     up_to = Window.partitionBy("of").orderBy("draw")
@@ -118,7 +118,8 @@ def mixed_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 def mix_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:
     """The mix itself: each document as often as it is taken, with its columns as they are."""
-    plan = _plan(sized_documents(docs, seed)).select(F.struct("source", "whole", "extra_below").alias("_plan"))
-    copies = F.col("_plan.whole") + (_draw(seed) < F.col("_plan.extra_below")).cast("int")
-    rows = docs.join(plan, F.col("source").eqNullSafe(F.col("_plan.source")))
-    return rows.select(*[rows[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(0), copies)).alias("_copy")).drop("_copy")
+    plan = _plan(sized_documents(docs, seed))
+    # The row travels as one column, so that no name of it can clash.
+    rows = docs.select(F.struct("*").alias("row"), _draw(seed).alias("draw")).join(plan, F.col("row.source").eqNullSafe(plan["source"]))
+    copies = F.col("whole") + (F.col("draw") < F.col("extra_below")).cast("int")
+    return rows.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")

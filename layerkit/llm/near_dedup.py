@@ -16,7 +16,7 @@
 Defined results: null and empty texts, and texts without words, have no
 shingles, are linked with nothing and are kept; a text of fewer than five words
 has one shingle; rows that repeat a document id are judged by their own texts;
-an empty table gives an empty table.
+a null id counts as larger than any other; an empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -115,22 +115,25 @@ def estimated_similarity(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
-    """doc_id, class (0 without shingles), n_shingles and band keys of each document."""
+    """doc_id, text_key, class, n_shingles and band keys of each document.
+
+    ``text_key`` tells apart texts that share a document id.
+    """
 
     def sign(batches):
         for batch in batches:
             classes, sizes, bands = [], [], []
-            for shingles in shingle_sets(batch.column(1).to_pylist()):
+            for shingles in shingle_sets(batch.column(2).to_pylist()):
                 sizes.append(len(shingles))
                 classes.append(int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True))
                 bands.append(band_keys(min_hashes(shingles)).view(np.int64) if len(shingles) else [])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(classes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
-                names=["doc_id", "class", "n_shingles", "bands"],
+                [*batch.columns[:2], pa.array(classes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
+                names=["doc_id", "text_key", "class", "n_shingles", "bands"],
             )
 
-    schema = "doc_id long, class long, n_shingles long, bands array<long>"
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(sign, schema)
+    schema = "doc_id long, text_key long, class long, n_shingles long, bands array<long>"
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(sign, schema)
 
 
 def _candidate_groups(classes: DataFrame) -> DataFrame:
@@ -160,7 +163,7 @@ def _units(members: DataFrame) -> DataFrame:
         lambda other: F.struct(F.col("group").alias("of"), F.least(own, other).alias("low"), F.greatest(own, other).alias("high")),
     )
     alone = F.array(F.struct(F.lit(0).cast("long").alias("of"), F.lit(-1).cast("long").alias("low"), F.pmod(F.xxhash64("group"), F.lit(shared)).alias("high")))
-    return members.join(sizes, "group").select("class", "doc_id", F.when(F.col("total") <= UNIT_SHINGLES, alone).otherwise(pairs).alias("units"))
+    return members.join(sizes, "group").select("class", "first", F.when(F.col("total") <= UNIT_SHINGLES, alone).otherwise(pairs).alias("units"))
 
 
 def linked(shingles: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -200,7 +203,10 @@ def _confirmed_links(docs: DataFrame, units: DataFrame) -> DataFrame:
             sets = [s.view(np.int64) for s in shingle_sets(batch.column(2).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sets, pa.list_(pa.int64()))], names=["class", "units", "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(broadcast_if_small(units), "doc_id")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    named = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.xxhash64("text") == F.col("first.text_key"))
+    # Rows that repeat an id and text would give a class several times.
+    texts = rows.join(broadcast_if_small(units), named).dropDuplicates(["class"])
     schema = texts.select("class", "units", F.array().cast("array<long>").alias("shingles")).schema
     sets = texts.select("class", "units", "text").mapInArrow(read_sets, schema).select("class", F.explode("units").alias("unit"), "shingles")
 
@@ -214,27 +220,43 @@ def _confirmed_links(docs: DataFrame, units: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept), one row for each row of ``docs``."""
+    """(doc_id, text_key, n_shingles, component_id, kept_text, kept), one row for each row of ``docs``.
+
+    ``component_id`` is the smallest id of the group and ``kept_text`` the key of its text.
+    """
     signed = stored(_signatures(docs), "near-signatures")
     full = signed.where("n_shingles > 0")
-    classes = full.groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
-    groups = _candidate_groups(classes)
-    members = full.groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")).join(groups, "class")
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")).alias("first")
+    bands = full.groupBy("class").agg(F.first("bands").alias("bands"))
+    members = full.groupBy("class").agg(first, F.first("n_shingles").alias("n_shingles")).join(_candidate_groups(bands), "class")
     roots = connected_components(_confirmed_links(docs, stored(_units(members), "near-units")))
-    firsts = full.groupBy("class").agg(F.min("doc_id").alias("first")).join(roots.withColumnRenamed("node", "class"), "class", "left")
+    firsts = full.groupBy("class").agg(first).join(roots.withColumnRenamed("node", "class"), "class", "left")
     firsts = firsts.withColumn("root", F.coalesce("root", "class"))
-    smallest = firsts.groupBy("root").agg(F.min("first").alias("component_id"))
-    found = full.select("doc_id", "n_shingles", "class").join(firsts.join(smallest, "root").select("class", "component_id"), "class").drop("class")
-    alone = signed.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    smallest = firsts.groupBy("root").agg(F.min("first").alias("first"))
+    groups = firsts.select("class", "root").join(smallest, "root").select("class", F.col("first.doc_id").alias("component_id"), F.col("first.text_key").alias("kept_text"))
+    found = full.select("doc_id", "text_key", "n_shingles", "class").join(groups, "class").drop("class")
+    alone = signed.where("n_shingles = 0").select("doc_id", "text_key", "n_shingles", F.col("doc_id").alias("component_id"), F.col("text_key").alias("kept_text"))
     return found.union(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, and whether it is the one kept."""
-    return near_duplicates(read_table(spark, folder, "documents"))
+    return near_duplicates(read_table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group, with its columns as they are."""
-    dropped = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(broadcast_if_small(stored(dropped, "near-dropped")), docs["doc_id"] == F.col("_dropped"), "left_anti")
+    """One document of each near-duplicate group, with its columns as they are.
+
+    Of rows that repeat the id and text of the one kept, a single row stays.
+    """
+    judged = stored(near_duplicates(docs), "near-judged")
+    same = lambda other: F.col("row.doc_id").eqNullSafe(other["doc_id"]) & (F.xxhash64("row.text") == other["text_key"])
+    stays = F.col("kept") & (F.col("text_key") == F.col("kept_text"))
+    dropped = broadcast_if_small(stored(judged.where(~stays).select("doc_id", "text_key").distinct(), "near-dropped"))
+    repeated = judged.where(stays & (F.col("n_shingles") > 0)).groupBy("doc_id", "text_key").count().where("count > 1")
+    repeated = broadcast_if_small(stored(repeated.drop("count"), "near-repeated"))
+    # The row travels as one column, so that no name of it can clash.
+    rows = docs.select(F.struct("*").alias("row")).join(dropped, same(dropped), "left_anti")
+    single = rows.join(repeated, same(repeated), "left_anti")
+    first = rows.join(repeated, same(repeated), "left_semi").groupBy("row.doc_id", F.xxhash64("row.text")).agg(F.first("row").alias("row"))
+    return single.union(first.select("row")).select("row.*")
