@@ -39,6 +39,7 @@ GRAM = 24
 REACH = LEAST - GRAM  # bytes that a window may start before its gram
 MOST_CONTEXTS = 8_000
 BATCH_CONTEXTS = 3_000
+KNOWN_COPY = 1 << 20  # added to the shape of a context that a task has already seen further ahead
 
 _FACTORS = np.random.default_rng(31).integers(0, 2**64, 32, dtype=np.uint64) | np.uint64(1)
 
@@ -93,8 +94,23 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(doc.alias("doc"), F.xxhash64(text).bitwiseAND(F.lit(2**31 - 1)).alias("version"), text.alias("text"))
 
 
+def _later_copies(contexts: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which of the contexts also occur at an earlier place among those given."""
+    order = np.lexsort((starts, docs, contexts))
+    fresh = np.concatenate([[True], contexts[order][1:] != contexts[order][:-1]])[: len(order)]
+    head = order[np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))]
+    later = np.zeros(len(order), bool)
+    later[order] = (docs[order] != docs[head]) | (starts[order] != starts[head])
+    return later
+
+
 def _anchor_table(keyed: DataFrame) -> DataFrame:
-    """(gram, context, doc, start, shape): ``start`` holds the version in its upper and the position in its lower half."""
+    """(gram, context, doc, start, shape): ``start`` holds the version in its upper and the position in its lower half.
+
+    A copy of a context that the same task holds at an earlier place is settled
+    there: it is marked in its shape and gets a gram of its own, so that the
+    copies of a common passage are spread over all tasks.
+    """
 
     def find(batches):
         for batch in batches:
@@ -105,7 +121,10 @@ def _anchor_table(keyed: DataFrame) -> DataFrame:
                 places, grams, contexts, shapes = (np.concatenate(x) for x in zip(*found))
                 part = slice(start, start + len(found))
                 start_and_version = np.repeat(versions[part] << 32, counts) | places
-                columns = (grams, contexts, np.repeat(docs[part], counts), start_and_version, shapes.astype(np.int32))
+                of = np.repeat(docs[part], counts)
+                later = _later_copies(contexts, of, start_and_version)
+                alone = _mixed(of.view(np.uint64) * _FACTORS[0] + start_and_version.view(np.uint64)).view(np.int64)
+                columns = (np.where(later, alone, grams), contexts, of, start_and_version, (shapes + later * KNOWN_COPY).astype(np.int32))
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["gram", "context", "doc", "start", "shape"])
 
     return keyed.mapInArrow(find, "gram long, context long, doc long, start long, shape int")
@@ -118,7 +137,8 @@ def _repeated_anchors(found: DataFrame) -> DataFrame:
     first of several contexts.
     """
     place = F.struct("doc", "start")
-    by_context = found.withColumn("copy", place > F.min(place).over(Window.partitionBy("gram", "context")))
+    earlier = place > F.min(place).over(Window.partitionBy("gram", "context"))
+    by_context = found.withColumn("copy", earlier | (F.col("shape") >= KNOWN_COPY)).withColumn("shape", F.col("shape") % KNOWN_COPY)
     gram = Window.partitionBy("gram")
     several = by_context.withColumn("several", F.min("context").over(gram) < F.max("context").over(gram))
     return several.where("copy or several").select("gram", "doc", "start", "shape", "copy")
