@@ -30,7 +30,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerkit.llm.tables import read_table
+from layerkit.llm.tables import read_table, slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -97,9 +97,9 @@ def with_tokens(docs: DataFrame, ranks, text_col: str = "text", ids_col: str = "
 
     def encode(batches):
         codec = _codec(ranks.value)
-        for batch in batches:
+        for batch in slices(batches):
             texts = batch.column(batch.schema.get_field_index(text_col)).to_pylist()
-            ids = pa.array([encode_text(codec, text or "") for text in texts], pa.list_(pa.int32()))
+            ids = pa.array([np.array(encode_text(codec, text or ""), np.int32) for text in texts], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([*batch.columns, ids], names=[*batch.schema.names, ids_col])
 
     return docs.mapInArrow(encode, schema)
@@ -112,7 +112,7 @@ def with_decoded(docs: DataFrame, ranks, ids_col: str = "token_ids", bytes_col:
 
     def decode(batches):
         codec = _codec(ranks.value)
-        for batch in batches:
+        for batch in slices(batches):
             ids = batch.column(batch.schema.get_field_index(ids_col)).to_pylist()
             texts = pa.array([decode_ids(codec, row or []) for row in ids], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, bytes_col])
@@ -128,7 +128,7 @@ def round_trips(docs: DataFrame, ranks) -> DataFrame:
 
     def digest(batches):
         codec = _codec(ranks.value)
-        for batch in batches:
+        for batch in slices(batches):
             counts, ids_digests, text_digests = [], [], []
             for text in batch.column(1).to_pylist():
                 ids = encode_text(codec, text or "")

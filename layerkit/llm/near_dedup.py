@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerkit.llm.components import connected_components
-from layerkit.llm.tables import read_table, stored
+from layerkit.llm.tables import read_table, slices, stored
 from layerkit.operators.joins import broadcast_if_small
 
 WORDS = 5
@@ -121,7 +121,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
     """
 
     def sign(batches):
-        for batch in batches:
+        for batch in slices(batches):
             classes, sizes, bands = [], [], []
             for shingles in shingle_sets(batch.column(2).to_pylist()):
                 sizes.append(len(shingles))
@@ -199,7 +199,7 @@ def _confirmed_links(docs: DataFrame, units: DataFrame) -> DataFrame:
     """Compare full shingle sets in each unit; (a, b) classes of spanning links."""
 
     def read_sets(batches):
-        for batch in batches:
+        for batch in slices(batches):
             sets = [s.view(np.int64) for s in shingle_sets(batch.column(2).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sets, pa.list_(pa.int64()))], names=["class", "units", "shingles"])
 

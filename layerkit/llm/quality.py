@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerkit.llm.tables import read_table, stored
+from layerkit.llm.tables import read_table, slices, stored
 
 SAMPLE_ROWS = 24_000
 N_FEATURES = 384
@@ -107,7 +107,7 @@ def _statistics_table(texts: DataFrame) -> DataFrame:
     """(label, calibrate, text) rows with their statistics instead of the text."""
 
     def compute(batches):
-        for batch in batches:
+        for batch in slices(batches):
             rows = pa.array([text_statistics(t) for t in batch.column(2).to_pylist()], pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), rows], names=["label", "calibrate", "statistics"])
 
@@ -167,7 +167,7 @@ def score_texts(model: QualityModel | float, text: Column | str) -> Column:
             return pa.array(np.full(len(texts), model))
         if not len(texts):
             return pa.array([], pa.float64())
-        return pa.array(model.score(np.array([text_statistics(t) for t in texts.to_pylist()])))
+        return pa.array(model.score(np.array([text_statistics(t.as_py()) for t in texts])))
 
     return score(text)
 

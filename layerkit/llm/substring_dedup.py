@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerkit.llm.suffix_array import maximal_repeats
-from layerkit.llm.tables import read_table, stored
+from layerkit.llm.tables import read_table, slices, stored
 
 LEAST = 100
 GRAM = 24
@@ -254,7 +254,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     )
 
     def cut(batches):
-        for batch in batches:
+        for batch in slices(batches):
             sizes, removed, kept = [], [], []
             for text, spans in zip(batch.column(1).to_pylist(), batch.column(2)):
                 raw = text.encode("utf-8", "replace")
