@@ -29,6 +29,7 @@ _SOURCES = {
         "drop_null_keys",
         "isrc_frequencies",
         "top_isrc_frequencies",
+        "gate_frequency_report_all_lines",
         "release_date_profile",
         "counter_parse_failures",
         "feed_value_profile",

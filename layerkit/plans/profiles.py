@@ -93,6 +93,24 @@ def top_isrc_frequencies(spark: SparkSession, tables_dir: str, n: int = 20) -> D
     return ranked.select("delivery_id", "run_date", "isrc", "line_count", F.col("frequency_rank").cast("long"))
 
 
+def gate_frequency_report_all_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gate's key frequency report over all lines, those without a code counted as one group.
+
+    An empty code counts as NULL.  Lines are counted before any shuffle, so a
+    large group without codes is reduced in every task.
+    """
+    lines = feed.song_feed(spark, tables_dir).select("delivery_id", F.nullif("isrc", F.lit("")).alias("isrc"))
+    counts = lines.groupBy("delivery_id", "isrc").agg(F.count(F.lit(1)).alias("line_count"))
+    deliveries = feed.feed_deliveries(spark, tables_dir).select("delivery_id", "run_date").distinct()
+    ranked = positions_within_groups(
+        counts.join(broadcast_if_small(deliveries), "delivery_id"),
+        ["delivery_id"],
+        [F.desc("line_count"), F.asc_nulls_last("isrc")],
+        position_col="frequency_rank",
+    )
+    return ranked.select("delivery_id", "run_date", "isrc", "line_count", "frequency_rank")
+
+
 def release_date_profile(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Every distinct release-date text: ISO form, date, age and line count.
 
@@ -278,6 +296,12 @@ SELECT c.delivery_id, st.run_date, c.isrc, CAST(c.n AS BIGINT) AS line_count,
        CAST(row_number() OVER (PARTITION BY c.delivery_id ORDER BY c.n DESC, c.isrc) AS BIGINT) AS frequency_rank
 FROM c JOIN stamps st ON st.delivery_id = c.delivery_id"""
 
+GATE_FREQUENCY_REPORT_ALL_LINES_SQL = """
+WITH c AS (SELECT delivery_id, nullif(isrc, '') AS isrc, count(*) AS n FROM song_feed GROUP BY ALL)
+SELECT c.delivery_id, d.run_date, c.isrc, CAST(c.n AS BIGINT) AS line_count,
+       CAST(row_number() OVER (PARTITION BY c.delivery_id ORDER BY c.n DESC, c.isrc NULLS LAST) AS BIGINT) AS frequency_rank
+FROM c JOIN (SELECT DISTINCT delivery_id, run_date FROM feed_deliveries) d ON d.delivery_id = c.delivery_id"""
+
 TOP_ISRC_FREQUENCIES_SQL = f"SELECT * FROM ({ISRC_FREQUENCIES_SQL}) WHERE frequency_rank <= 20"
 
 RELEASE_DATE_PROFILE_SQL = f"""SELECT release_date, strftime(d, '%Y-%m-%d') AS iso_date, d AS release_day,
