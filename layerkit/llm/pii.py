@@ -7,8 +7,12 @@ score each candidate by its format and the characters around it; candidates
 above a threshold calibrated for precision are added, unless they overlap a
 fixed format.
 
-The trees learn from the fixed formats: a candidate counts as personal data if
-it overlaps one.  They are fitted on the candidates of at most ``SAMPLE_DOCS``
+Numbers that stand side by side form one run, which no format fits as a whole.
+Each separate number inside such a run is judged by its own digit count and
+check digit, and added unless a fixed format covers it.
+
+The trees learn from the formats: a candidate counts as personal data if it
+overlaps a fixed one or is an email address in letters of any script.  They are fitted on the candidates of at most ``SAMPLE_DOCS``
 documents, those of smallest hash, and turned into one SQL expression, so that
 scoring is part of the same projection as the search and nothing is shuffled.
 Only DataFrame functions and Spark's own GBTClassifier are used.
@@ -26,7 +30,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerkit.llm.spans import labelled, listed, with_matches
+from layerkit.llm.spans import labelled, listed, starts, with_matches
 from layerkit.llm.tables import read_table, stored
 
 SAMPLE_DOCS = 20_000
@@ -47,6 +51,8 @@ GENERATORS = {
     "address": r"(?:\G|(?<![^\s@]))[^\s@]*+@[^\s@]++",
     "number": r"[0-9](?:[0-9 ().-](?<![ ().-]{3}))+(?<![ ().-])",
 }
+_ANY_SCRIPT = r"[\p{L}\p{M}\p{N}._%+-]@[\p{L}\p{M}\p{N}-]+\.[\p{L}\p{M}\p{N}-]"
+MOST_DIGITS = 19
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 
@@ -67,7 +73,7 @@ _VALID = {
 
 
 def with_candidates(docs: DataFrame) -> DataFrame:
-    """(doc_id, text) with the spans of each format and generator."""
+    """(doc_id, text) with the spans of each format, the generators' candidates and the numbers inside runs."""
     at, digit = F.contains("text", F.lit("@")), F.col("text").rlike("[0-9]")
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     only = {"email": at, "address": at, "phone": F.contains("text", F.lit("+")), "ip": digit, "card": digit, "number": digit}
@@ -81,7 +87,34 @@ def with_candidates(docs: DataFrame) -> DataFrame:
     )
     valid = [F.filter(k, lambda s: _VALID[k](s["value"])).alias(k) for k in FORMATS]
     wide = F.concat("address", F.filter("number", lambda s: _n_digits(s["value"]) >= 7))
-    return rows.select("doc_id", "text", *valid, F.transform(wide, around).alias("candidates"))
+    rows = rows.select("doc_id", "text", *valid, F.transform(wide, around).alias("candidates"), "number")
+    return _with_numbers_inside(rows)
+
+
+def _with_numbers_inside(rows: DataFrame) -> DataFrame:
+    """Replace the runs in ``number`` by ``inside``: the valid card and phone numbers in runs that no format covers."""
+    span = lambda start, value: F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"))
+    open_runs = F.filter("number", lambda s: (_n_digits(s["value"]) >= 8) & ~_covered(s, _formats()))
+    # Each part is a group of digits with the separators after it.
+    part = lambda s: F.split(s["value"], "(?<=[^0-9])(?=[0-9])")
+    runs = rows.withColumn("runs", F.transform(open_runs, lambda s: F.struct(s["start"].alias("start"), part(s).alias("parts"))))
+    joined = lambda parts, first, n: F.regexp_replace(F.array_join(F.slice(parts, first, n), ""), "[^0-9]+$", "")
+    sizes = lambda parts: F.sequence(F.lit(1), F.least(F.size(parts), F.lit(MOST_DIGITS)))
+
+    def cards(run: Column) -> Column:
+        places = F.arrays_zip(starts(F.transform(run["parts"], lambda p: F.length(p))).alias("at"))
+        each = lambda place, i: F.transform(sizes(run["parts"]), lambda n: span(run["start"] + place["at"], joined(run["parts"], i + 1, n)))
+        card = lambda s: s["value"].rlike("^[0-9]+([ -][0-9]+)*$") & _VALID["card"](s["value"])
+        return F.flatten(F.transform(places, lambda place, i: F.array_distinct(F.filter(each(place, i), card))))
+
+    def phones(run: Column) -> Column:
+        each = F.transform(sizes(run["parts"]), lambda n: span(run["start"] - 1, F.concat(F.lit("+"), joined(run["parts"], F.lit(1), n))))
+        free = F.filter(each, lambda s: _VALID["phone"](s["value"]) & ~_overlaps(s, _formats()))
+        # The longest one, as in the fixed format.
+        return F.when(F.substring("text", run["start"], 1) == "+", F.slice(F.reverse(free), 1, 1)).otherwise(F.slice(free, 1, 0))
+
+    found = runs.withColumn("cards", F.filter(F.flatten(F.transform("runs", cards)), lambda s: ~_covered(s, _formats())))
+    return found.withColumn("inside", F.concat("cards", F.flatten(F.transform("runs", phones)))).drop("number", "runs", "cards")
 
 
 def features(c: Column) -> list[Column]:
@@ -106,6 +139,10 @@ def _overlaps(c: Column, spans: Column) -> Column:
     return F.exists(spans, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
 
 
+def _covered(c: Column, spans: Column) -> Column:
+    return F.exists(spans, lambda s: (s["start"] <= c["start"]) & (c["end"] <= s["end"]))
+
+
 def _formats() -> Column:
     return F.concat(*[F.col(k) for k in FORMATS])
 
@@ -147,7 +184,7 @@ def fit(docs: DataFrame) -> CandidateModel:
     rows = (
         with_candidates(sample)
         .select("doc_id", _formats().alias("known"), F.explode("candidates").alias("c"))
-        .select("c", _overlaps(F.col("c"), F.col("known")).cast("double").alias("label"), F.xxhash64("doc_id", "c.start").alias("draw"))
+        .select("c", (_overlaps(F.col("c"), F.col("known")) | F.col("c.value").rlike(_ANY_SCRIPT)).cast("double").alias("label"), F.xxhash64("doc_id", "c.start").alias("draw"))
         .orderBy("draw")
         .limit(SAMPLE_CANDIDATES)
     )
@@ -170,12 +207,13 @@ def fit(docs: DataFrame) -> CandidateModel:
 
 
 def find_personal_data(docs: DataFrame, model: CandidateModel | None = None) -> DataFrame:
-    """(doc_id, text, one array per format, added): ``added`` are the spans the trees chose."""
+    """(doc_id, text, one array per format, added): ``added`` are the spans the trees chose and the numbers inside runs."""
     model = model or fit(docs)
     chosen = lambda c: ~_overlaps(c, F.col("known")) & (model.score(c) >= model.threshold)
     found = with_candidates(docs).withColumn("known", _formats())
     added = F.filter("candidates", chosen) if model.trees else F.slice("candidates", 1, 0)
-    return found.select("doc_id", "text", *FORMATS, added.alias("added"))
+    plain = F.transform(added, lambda s: F.struct(s["start"], s["end"], s["value"]))
+    return found.select("doc_id", "text", *FORMATS, F.concat(plain, "inside").alias("added"))
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
