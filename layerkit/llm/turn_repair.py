@@ -10,8 +10,8 @@ What the end of a conversation costs depends only on the signature of its turns
 (role and fault), not on what came before.  Signatures are therefore read from the
 end and sorted that way, which brings equal endings side by side: each shared
 ending is one node of the automaton, and the cost to go and best next edit are
-worked out there once for each grammar state.  Only the nodes of one signature are
-held at a time.
+worked out there once for each grammar state.  A task holds the nodes of one signature
+at a time: a few bytes a turn, and never a text.
 
 Defined results: turns are ordered by turn, role and text, nulls first; null roles
 and texts are empty; other roles than system, user and assistant can't be kept;
@@ -20,7 +20,10 @@ a conversation without turns needs no edits; an empty table gives an empty table
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator
+from functools import cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,30 +42,37 @@ _NEXT = [{"s": _SYSTEM, "u": _USER}, {"u": _USER}, {"a": _ASSISTANT}, {"u": _USE
 _FILL = ["u", "u", "a", "u"]
 _ROLES = {"u": "user", "a": "assistant"}
 
-# Per state: cost to go, next edit, the state after it.
-Node = list[tuple[int, str, int]]
+# Per state: cost to go above the node's cheapest state, next edit, the state after it.
+Node = tuple[tuple[int, str, int], ...]
+_NEVER = 1 << 60
+# Turns of one conversation whose letters are put together in one group.
+LETTER_BLOCK = 4096
+
 
+def _settled(node: list[tuple[int, str, int]]) -> tuple[int, Node]:
+    """Allow inserted turns before the next edit; split off the cheapest cost.
 
-def _with_insertions(node: list) -> Node:
-    """Allow an inserted turn before the next edit; two in a row may pay."""
+    Two insertions in a row may pay; a third would only repeat the first.
+    """
     for _ in range(2):
         node = [
             min(best, (node[_NEXT[state][_FILL[state]]][0] + INSERT, "I", _NEXT[state][_FILL[state]]))
             for state, best in enumerate(node)
         ]
-    return node
+    least = min(cost for cost, _, _ in node)
+    return least, tuple((cost - least, edit, after) for cost, edit, after in node)
 
 
-_NEVER = 1 << 60
-END: Node = _with_insertions([(0, "", _START), (_NEVER, "", _SYSTEM), (_NEVER, "", _USER), (0, "", _ASSISTANT)])
+END = _settled([(0, "", _START), (_NEVER, "", _SYSTEM), (_NEVER, "", _USER), (0, "", _ASSISTANT)])
 
 
-def node_before(symbol: str, after: Node) -> Node:
-    """The automaton node one turn earlier.
+@cache
+def node_before(symbol: str, after: Node) -> tuple[int, Node]:
+    """The automaton node one turn earlier, and what it costs beyond ``after``.
 
     Symbols: ``x`` must be deleted; else the role's initial, in upper case if the text is
     cut off.  All edits that compete begin with different letters, so a tie is
-    settled by the first one.
+    settled by the first one.  Costs are relative, so there are few different nodes.
     """
     node = []
     for state in range(4):
@@ -75,12 +85,16 @@ def node_before(symbol: str, after: Node) -> Node:
             given = _NEXT[state][_FILL[state]]
             choices.append((after[given][0] + extra + REROLE, "R", given))
         node.append(min(choices))
-    return _with_insertions(node)
+    return _settled(node)
+
+
+_EDIT = pa.struct([("step", pa.int32()), ("place", pa.int64()), ("role", pa.string())])
 
 
-def _walk(nodes: list[Node]) -> tuple[str, list[dict]]:
+def _walk(nodes: list[Node]) -> tuple[str, pa.Array]:
     """The audit text and the turns that remain, from the first turn's node down to the end."""
-    audit, turns, state, place = [], [], _START, 1
+    audit, state, place = [], _START, 1
+    steps, places, roles = array("i"), array("q"), []
     for node in reversed(nodes):
         while True:
             _, edit, after = node[state]
@@ -88,21 +102,20 @@ def _walk(nodes: list[Node]) -> tuple[str, list[dict]]:
                 break
             audit.append(edit)
             if edit != "D":
-                given = _ROLES[_FILL[state]] if edit in "RI" else None
-                turns.append({"step": len(audit), "place": place if edit != "I" else None, "role": given})
+                steps.append(len(audit))
+                places.append(place if edit != "I" else 0)
+                roles.append(_ROLES[_FILL[state]] if edit in "RI" else None)
             state = after
             if edit != "I":
                 place += 1
                 break
-    return "".join(audit), turns
-
-
-_PLAN = pa.list_(pa.struct([("step", pa.int32()), ("place", pa.int64()), ("role", pa.string())]))
+    columns = [pa.array(steps, pa.int32()), pa.array(places, pa.int64()), pa.array(roles, pa.string())]
+    return "".join(audit), pa.StructArray.from_arrays(columns, fields=list(_EDIT))
 
 
 def _repairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Plans for signatures that come reversed and in order."""
-    last, nodes, done = None, [END], None
+    last, nodes, costs, done = None, [END[1]], array("q", [END[0]]), None
     for batch in batches:
         for start in range(0, batch.num_rows, 1000):
             part = batch.slice(start, 1000)
@@ -114,13 +127,17 @@ def _repairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         if old != new:
                             break
                         shared += 1
-                    del nodes[shared + 1 :]
+                    del nodes[shared + 1 :], costs[shared + 1 :]
                     for symbol in signature[shared:]:
-                        nodes.append(node_before(symbol, nodes[-1]))
-                    last, done = signature, (nodes[-1][_START][0], *_walk(nodes))
+                        more, node = node_before(symbol, nodes[-1])
+                        nodes.append(node)
+                        costs.append(costs[-1] + more)
+                    last, done = signature, (costs[-1] + nodes[-1][_START][0], *_walk(nodes))
                 rows.append(done)
-            cost, audit, turns = zip(*rows)
-            arrays = [part.column("conv"), pa.array(cost, pa.int64()), pa.array(audit, pa.string()), pa.array(turns, _PLAN)]
+            cost, audit, plans = zip(*rows)
+            ends = pa.array([0, *accumulate(map(len, plans))], pa.int32())
+            plan = pa.ListArray.from_arrays(ends, pa.concat_arrays(plans))
+            arrays = [part.column("conv"), pa.array(cost, pa.int64()), pa.array(audit, pa.string()), plan]
             yield pa.RecordBatch.from_arrays(arrays, names=["conv", "cost", "audit", "plan"])
 
 
@@ -142,28 +159,37 @@ def turns_with_faults(turns: DataFrame) -> DataFrame:
 
 
 def conversation_faults(faults: DataFrame) -> DataFrame:
-    """Per conversation: counts of each fault, missing turn numbers, role changes out of order, and its signature."""
-    count = lambda name: F.count_if(F.col("fault") == name).alias(name)
+    """Per conversation: counts of each fault, missing turn numbers, role changes out of order, and its signature.
+
+    Turns become letters in blocks, so that of a long conversation only one letter a turn comes together.
+    """
+    names = ["blank", "duplicate", "truncated"]
     initial = F.substring("role", 1, 1)
     known = F.when(initial.isin("s", "u", "a"), initial).otherwise("o")
     symbol = F.when(F.col("fault").isin("blank", "duplicate"), "x").when(F.col("fault") == "truncated", F.upper(known)).otherwise(known)
+    block = F.floor(F.col("place") / LETTER_BLOCK).alias("block")
     letters = F.array_sort(F.collect_list(F.struct("place", known.alias("role"), symbol.alias("symbol"))))
-    whole = faults.groupBy("conv").agg(
-        (F.max("turn") - F.min("turn") + 1).alias("span"),
-        count("blank"),
-        count("duplicate"),
-        count("truncated"),
+    blocks = faults.groupBy("conv", block).agg(
+        F.min("turn").alias("first"),
+        F.max("turn").alias("last"),
+        *[F.count_if(F.col("fault") == name).alias(name) for name in names],
         letters.alias("letters"),
     )
+    joined = lambda name: F.array_join(f"letters.{name}", "").alias(name)
+    blocks = blocks.select("conv", "first", "last", *names, F.struct("block", joined("role"), joined("symbol")).alias("letters"))
+    whole = blocks.groupBy("conv").agg(
+        (F.max("last") - F.min("first") + 1).alias("span"),
+        *[F.sum(name).alias(name) for name in names],
+        F.array_sort(F.collect_list("letters")).alias("letters"),
+    )
     distinct = faults.where("turn IS NOT NULL").groupBy("conv", "turn").agg(F.lit(1)).groupBy("conv").agg(F.count(F.lit(1)).alias("turns"))
-    legal = F.regexp_count(F.array_join("letters.role", ""), F.lit("(?=su|ua|au)"))
+    roles = F.array_join("letters.role", "")
+    legal = F.regexp_count(roles, F.lit("(?=su|ua|au)"))
     return whole.join(distinct, "conv", "left").select(
         "conv",
         F.coalesce(F.col("span") - F.col("turns"), F.lit(0)).alias("gaps"),
-        "blank",
-        "duplicate",
-        "truncated",
-        (F.size("letters") - 1 - legal).cast("long").alias("illegal"),
+        *names,
+        (F.length(roles) - 1 - legal).cast("long").alias("illegal"),
         F.reverse(F.array_join("letters.symbol", "")).alias("ending"),
     )
 
