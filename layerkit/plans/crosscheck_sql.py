@@ -51,6 +51,8 @@ _SOURCES = {
     contract_jobs: ["conform_to_contract", "check_required_columns"],
     runs: [
         "load_run_outcomes",
+        "audit_load_run_log",
+        "layer_row_lineage",
         "replay_load_runs",
         "stale_master_partitions",
         "reconcile_staging_raw",

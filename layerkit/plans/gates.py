@@ -47,15 +47,16 @@ def gate_frequency_report(spark: SparkSession, tables_dir: str, n: int = 20) ->
     return top_isrc_frequencies(spark, tables_dir, n)
 
 
-def quarantine_reasons(lines: DataFrame) -> DataFrame:
+def quarantine_reasons(lines: DataFrame, file: str = "delivery_id") -> DataFrame:
     """Add ``reason``: the first failing rule of each line, NULL for clean lines.
 
+    ``file`` names the column that tells files apart; keys repeat within a file.
     Repeated keys are found with an aggregate that combines before its shuffle,
     and this short list is joined back, so the lines of a hot key stay spread.
     """
     key = empty_to_null("isrc")
-    counts = lines.where(key.isNotNull()).groupBy("delivery_id", "isrc").agg(F.count(F.lit(1)).alias("_repeats"))
-    both = lines.join(materialize(counts.where("_repeats > 1")), ["delivery_id", "isrc"], "left")
+    counts = lines.where(key.isNotNull()).groupBy(file, "isrc").agg(F.count(F.lit(1)).alias("_repeats"))
+    both = lines.join(materialize(counts.where("_repeats > 1")), [file, "isrc"], "left")
     release = empty_to_null("release_date")
     bad_counter = None
     for f, _, _, _ in songs.COUNTED_PLATFORMS:

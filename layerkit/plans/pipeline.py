@@ -1,4 +1,4 @@
-"""One run date end to end, from a delivered staging file.
+"""Delivered staging files end to end, one run date or a folder at a time.
 
 gate the file -> load raw partition -> build main and views partitions ->
 reconcile the row counts of the three layers.
@@ -10,6 +10,7 @@ its own write and leaves the views partition as it was.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,10 @@ from pyspark.sql import functions as F
 
 from layerkit.operators.quality import QualityError, enforce, enforce_reconciliation, reconcile_counts, staging_gate
 from layerkit.plans import songs
+from layerkit.plans.clock import DEFAULT_AS_OF, DEFAULT_AUDIT_AT
+from layerkit.plans.gates import quarantine_reasons
 from layerkit.plans.layers import read_layer, write_layer
-from layerkit.sources.files import read_csv, read_staging
+from layerkit.sources.files import read_csv, read_staging, read_staging_folder
 
 
 def read_gated_staging(spark: SparkSession, path: str, **options) -> DataFrame:
@@ -52,19 +55,32 @@ def load_date_from_staging(
     mismatch raises.
     """
     staging = read_gated_staging(spark, staging_path)
-    paths = {layer: f"{warehouse.rstrip('/')}/{layer}" for layer in ("raw", "main", "views")}
+    paths = layer_paths(warehouse)
     write_layer(songs.build_raw(staging, run_date=run_date, audit_at=audit_at), "raw", paths["raw"])
-    raw = songs.filter_snapshot(read_layer(spark, "raw", paths["raw"]), run_date)
-    write_layer(songs.build_main(raw, as_of=as_of, audit_at=audit_at), "main", paths["main"])
-    write_layer(songs.build_views(raw, audit_at=audit_at), "views", paths["views"])
-    main = songs.filter_snapshot(read_layer(spark, "main", paths["main"]), run_date)
-    views = songs.filter_snapshot(read_layer(spark, "views", paths["views"]), run_date)
-    source = staging.select(F.lit(run_date).alias("closing_date"))
-    checks = [
-        ("staging_raw", source, raw),
-        ("raw_main", raw, main),
-        ("raw_views", raw, views),
-    ]
+    build_masters(spark, warehouse, [run_date], as_of, audit_at)
+    return compare_layers(spark, staging.select(F.lit(run_date).alias("closing_date")), warehouse, [run_date], blocking)
+
+
+def layer_paths(warehouse: str) -> dict[str, str]:
+    return {layer: f"{warehouse.rstrip('/')}/{layer}" for layer in songs.LAYER_SCHEMAS}
+
+
+def _stored(spark: SparkSession, warehouse: str, layer: str, dates: Sequence[str]) -> DataFrame:
+    """The given dates of a stored layer; the filter prunes partitions."""
+    return read_layer(spark, layer, layer_paths(warehouse)[layer]).where(F.col("closing_date").isin(list(dates)))
+
+
+def build_masters(spark: SparkSession, warehouse: str, dates: Sequence[str], as_of=None, audit_at=None) -> None:
+    """Build main and views partitions of the given dates from the stored raw table."""
+    raw = _stored(spark, warehouse, "raw", dates)
+    write_layer(songs.build_main(raw, as_of=as_of, audit_at=audit_at), "main", layer_paths(warehouse)["main"])
+    write_layer(songs.build_views(raw, audit_at=audit_at), "views", layer_paths(warehouse)["views"])
+
+
+def compare_layers(spark: SparkSession, source: DataFrame, warehouse: str, dates: Sequence[str], blocking: bool = False) -> DataFrame:
+    """Row counts per date: source lines against raw, raw against main and views."""
+    raw, main, views = (_stored(spark, warehouse, layer, dates) for layer in ("raw", "main", "views"))
+    checks = [("staging_raw", source, raw), ("raw_main", raw, main), ("raw_views", raw, views)]
     report = reduce(
         DataFrame.unionByName,
         [
@@ -73,3 +89,45 @@ def load_date_from_staging(
         ],
     ).select("check_name", "closing_date", "source_rows", "target_rows", "difference", "passed")
     return enforce_reconciliation(report, blocking)
+
+
+def load_staging_folder(
+    spark: SparkSession, folder: str, warehouse: str, as_of=DEFAULT_AS_OF, audit_at=DEFAULT_AUDIT_AT, blocking: bool = False
+) -> DataFrame:
+    """Take all staging files of a folder through quarantine, raw, main and views.
+
+    The files are parsed once into ``classified``, each line with the first reason
+    that it fails, if any.  Lines with a reason go to ``quarantine``, the others to
+    the three layers.  Both tables are of this load alone.  A date without clean
+    lines leaves the layers as they were.  Returns the row counts of source and
+    layers per loaded date; with ``blocking`` a difference raises.
+    """
+    base = warehouse.rstrip("/")
+    classified = quarantine_reasons(read_staging_folder(spark, folder), file="run_date").select("run_date", *songs.FEED_COLUMNS, "reason")
+    classified.write.mode("overwrite").parquet(f"{base}/classified")
+    lines = spark.read.schema(classified.schema).parquet(f"{base}/classified")
+    held = lines.where("reason IS NOT NULL").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    held.partitionBy("run_date").parquet(f"{base}/quarantine")
+    clean = lines.where("reason IS NULL")
+    write_layer(songs.build_raw(clean, audit_at=audit_at), "raw", layer_paths(warehouse)["raw"])
+    dates = loaded_dates(spark, warehouse)
+    build_masters(spark, warehouse, dates, as_of, audit_at)
+    return compare_layers(spark, clean.select(F.col("run_date").alias("closing_date")), warehouse, dates, blocking)
+
+
+def loaded_dates(spark: SparkSession, warehouse: str) -> list[str]:
+    """Run dates that the last load of a staging folder wrote."""
+    lines = spark.read.parquet(f"{warehouse.rstrip('/')}/classified")
+    return [r["run_date"] for r in lines.where("reason IS NULL").select("run_date").distinct().collect()]
+
+
+def joined_masters(spark: SparkSession, warehouse: str, dates: Sequence[str]) -> DataFrame:
+    """Main and views rows side by side, one row per song and date.
+
+    Loads with quarantine leave each key once a date, so no row is lost or multiplied.
+    """
+    main, views = (_stored(spark, warehouse, layer, dates) for layer in ("main", "views"))
+    counters = ["cm_total_views", *[v for _, _, v, _ in songs.COUNTED_PLATFORMS]]
+    joined = main.join(views.select("closing_date", songs.MASTER_KEY, *counters), ["closing_date", songs.MASTER_KEY])
+    attributes = [c for c in songs.MAIN_COLUMNS if c not in ("closing_date", "audit_date")]
+    return joined.select(*attributes, *counters, "closing_date", "audit_date")

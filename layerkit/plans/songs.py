@@ -11,6 +11,7 @@ jobs in ``layerkit.plans.loads`` read and write the tables.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -144,16 +145,16 @@ def _run_date(value: str | Column | None, default: str) -> Column:
     return F.lit(value)
 
 
-def staging_from_csv(df: DataFrame) -> DataFrame:
+def staging_from_csv(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Bind a staging file's columns by header name to the feed's column names.
 
     A file whose columns come in another order maps correctly; a missing
-    header is an error naming it.
+    header is an error naming it.  Columns named in ``keep`` come first, as they are.
     """
     missing = [h for h in STAGING_HEADERS if h not in df.columns]
     if missing:
         raise ValueError(f"staging file lacks columns: {missing}")
-    return df.select(*[F.col(f"`{h}`").alias(f) for h, f, _ in STAGING_LAYOUT])
+    return df.select(*keep, *[F.col(f"`{h}`").alias(f) for h, f, _ in STAGING_LAYOUT])
 
 
 def build_raw(lines: DataFrame, run_date: str | Column | None = None, audit_at=None) -> DataFrame:

@@ -1,11 +1,12 @@
 """The delivered feed: its tables and the choice of each run date's current file.
 
-The feed is kept as four Parquet tables in one folder:
+The feed is kept as five Parquet tables in one folder:
 
 * ``song_feed``: one row per data line of every delivered file, tagged with
   the delivery (``delivery_id``, ``run_date``, ``received_at``);
 * ``feed_deliveries``: one row per delivered file, header-only files included;
 * ``load_runs``: one row per requested start of a load job;
+* ``load_run_log``: what the scheduler noted of those runs;
 * ``table_contracts``: the declared columns of every layer.
 
 A run date's *current file* is its delivery with the latest ``received_at``
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from layerkit.operators.joins import broadcast_if_small
 
-TABLES = ("song_feed", "feed_deliveries", "load_runs", "table_contracts")
+TABLES = ("song_feed", "feed_deliveries", "load_runs", "load_run_log", "table_contracts")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -51,6 +52,10 @@ def load_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "load_runs")
 
 
+def load_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "load_run_log")
+
+
 def table_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "table_contracts")
 

@@ -13,13 +13,19 @@ partitions present in the written frame are replaced.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Spark's built-in Avro data source, addressed by class name because the short
 # name "avro" is only registered when the external avro package is loaded.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 PARTITION_COLUMN = "closing_date"
+# A delivered file is named song_data_<run date>.csv.
+STAGING_PREFIX, STAGING_SUFFIX = "song_data_", ".csv"
 
 
 def read_csv(spark: SparkSession, path: str, sep: str = ",", **options) -> DataFrame:
@@ -103,3 +109,38 @@ def read_staging(spark: SparkSession, path: str, sep: str = ",", **options) -> D
     opts = {"escape": '"', "multiLine": True}
     opts.update(options)
     return staging_from_csv(read_csv(spark, path, sep=sep, **opts))
+
+
+def staging_paths(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Run date -> path of every ``song_data_<run date>.csv`` in ``folder``.
+
+    Such a path may be a file, or a folder of parts that are read side by side.
+    """
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{STAGING_PREFIX}*{STAGING_SUFFIX}")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    paths = [status.getPath() for status in fs.globStatus(pattern) or []]
+    return {p.getName()[len(STAGING_PREFIX) : -len(STAGING_SUFFIX)]: p.toString() for p in paths}
+
+
+def read_staging_folder(spark: SparkSession, folder: str, sep: str = ",") -> DataFrame:
+    """The lines of all staging files of a folder, with the run date from each file's name.
+
+    Columns bind by header name, file by file, so files may order them
+    differently; files with one header are read in one scan.  Texts come back
+    as they were: separators, quotes, backslashes, line breaks and outer spaces included.
+    """
+    from layerkit.plans.songs import FEED_COLUMNS, staging_from_csv
+
+    options = {"escape": '"', "multiLine": True, "sep": sep}
+    by_header: dict[tuple, list[str]] = {}
+    for path in staging_paths(spark, folder).values():
+        by_header.setdefault(tuple(read_csv(spark, path, **options).columns), []).append(path)
+    run_date = F.regexp_extract("_metadata.file_path", f".*/{STAGING_PREFIX}([^/]*?){re.escape(STAGING_SUFFIX)}(?:/[^/]*)?$", 1)
+    found = []
+    for header, paths in by_header.items():
+        rows = spark.read.options(header=True, **options).schema(StructType([StructField(c, StringType()) for c in header])).csv(paths)
+        found.append(staging_from_csv(rows.withColumn("run_date", run_date), keep=["run_date"]))
+    if not found:
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in ["run_date", *FEED_COLUMNS]))
+    return reduce(DataFrame.unionByName, found)

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("song_feed", "feed_deliveries", "load_runs", "table_contracts")
+TABLES = ("song_feed", "feed_deliveries", "load_runs", "load_run_log", "table_contracts")
 
 
 def data_dir(sf: str) -> str:
