@@ -19,6 +19,11 @@ def empty_to_null(c: Column | str) -> Column:
     return F.nullif(c, F.lit(""))
 
 
+def upper_trim(c: Column | str) -> Column:
+    """Surrounding whitespace removed, letters upper-cased."""
+    return F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
+
+
 def nfc_lower_trim(c: Column | str) -> Column:
     """NFC form, surrounding whitespace removed, lower-cased by Unicode rules.
 

@@ -8,7 +8,7 @@ survivor, an estimate) or depends on the engine's schema have no statement.
 
 from __future__ import annotations
 
-from layerkit.plans import analytics, contract_jobs, gates, layers, loads, profiles, runs, song_history
+from layerkit.plans import analytics, contract_jobs, gates, layers, loads, play_series, profiles, runs, song_history
 from layerkit.streaming import deliveries
 
 _SOURCES = {
@@ -52,6 +52,7 @@ _SOURCES = {
     runs: [
         "load_run_outcomes",
         "audit_load_run_log",
+        "conflicting_load_runs",
         "layer_row_lineage",
         "replay_load_runs",
         "stale_master_partitions",
@@ -61,6 +62,7 @@ _SOURCES = {
         "reconcile_key_sets",
         "raw_partition_freshness",
     ],
+    play_series: ["daily_play_series", "platform_rank_agreement"],
     song_history: ["song_attribute_history"],
     deliveries: ["stream_deliveries_to_raw", "stream_delivery_monitor", "stream_song_latest_plays"],
 }

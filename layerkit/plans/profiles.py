@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from layerkit.functions.counters import counter_parses, is_blank, is_counter_like
 from layerkit.functions.dates import age_seconds, normalize_date, parse_date
-from layerkit.functions.text import nfc_lower_trim
+from layerkit.functions.text import nfc_lower_trim, upper_trim
 from layerkit.operators.joins import broadcast_if_small, materialize
 from layerkit.operators.transforms import dedup_by_key, filter_not_null, positions_within_groups, top_n_per_group
 from layerkit.plans import songs
@@ -182,13 +182,10 @@ def _variants(spellings: DataFrame, value: str, normalized: str) -> DataFrame:
     )
 
 
-_EDGE_WS = "^\\s+|\\s+$"
-
-
 def isrc_variant_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recording codes delivered in spellings differing only by case or edge whitespace."""
     spellings = keyed_lines(spark, tables_dir).groupBy("isrc").agg(F.count(F.lit(1)).alias("line_count"))
-    spellings = spellings.withColumn("normalized_isrc", F.upper(F.regexp_replace("isrc", _EDGE_WS, "")))
+    spellings = spellings.withColumn("normalized_isrc", upper_trim("isrc"))
     return _variants(spellings, "isrc", "normalized_isrc")
 
 
