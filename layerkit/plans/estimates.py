@@ -69,19 +69,24 @@ def approx_play_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Items that the frequent-items sketch of a run date follows.  Its counts are off by at most
+# 3.5 lines in every 4/3 of these: 0.17 %.
+TRACKED_ARTISTS = 1536
+# More artists than this cannot each hold half a percent.
+MOST_ARTISTS = 200
+
+
 def approx_top_artists(spark: SparkSession, tables_dir: str, report_share: float = 0.0075) -> DataFrame:
-    """Per snapshot: artists holding a large share of lines.
+    """Per snapshot: artists holding a large share of the lines that name one.
 
-    Lines are counted per (date, artist) with map-side partial counts, which
-    reduce even the hottest artist to one row per task before the shuffle; the
-    shares are therefore exact, well inside the allowed error.  Artists at or
-    above ``report_share`` (midway between the must-report 1% and the
-    must-not-report 0.5%) are returned.
+    One pass: each task keeps a frequent-items sketch of bounded size per run date,
+    and the sketches are merged.  Their error lets ``report_share``, midway between the
+    1 % that must be reported and the 0.5 % that must not, tell the two apart.
     """
-    lines = feed.current_lines(spark, tables_dir).where(F.col("artist").isNotNull())
-    per_artist = lines.groupBy("run_date", "artist").agg(F.count(F.lit(1)).alias("_n"))
-    per_date = lines.groupBy("run_date").agg(F.count(F.lit(1)).alias("_total"))
-    shares = per_artist.join(broadcast_if_small(per_date), "run_date").select(
-        "run_date", "artist", (F.col("_n") / F.col("_total")).alias("estimated_share")
+    lines = feed.current_lines(spark, tables_dir).select("run_date", empty_to_null("artist").alias("artist")).where("artist IS NOT NULL")
+    top = F.expr(f"approx_top_k(artist, {MOST_ARTISTS}, {TRACKED_ARTISTS})")
+    per_date = lines.groupBy("run_date").agg(F.count(F.lit(1)).alias("_total"), top.alias("_top"))
+    found = per_date.select("run_date", "_total", F.inline("_top"))
+    return found.select("run_date", F.col("item").alias("artist"), (F.col("count") / F.col("_total")).alias("estimated_share")).where(
+        F.col("estimated_share") >= report_share
     )
-    return shares.where(F.col("estimated_share") >= report_share)

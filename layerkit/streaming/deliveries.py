@@ -87,6 +87,20 @@ def whole_deliveries(batch: DataFrame, source: str, earlier: DataFrame) -> DataF
     return batch.where(~continued).unionByName(stored.where(F.col("delivery_id").isin(again)))
 
 
+def known_arrivals(arrived: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Run date and arrival of each delivery in ``arrived``, from the delivery table.
+
+    A delivery that the table does not list yet stops the batch, which is
+    processed again on the next start.
+    """
+    ids = arrived.select("delivery_id").distinct()
+    found = materialize(ids.join(deliveries.select(*DELIVERY_COLS), "delivery_id", "left"))
+    unknown = [r["delivery_id"] for r in found.where("run_date IS NULL OR received_at IS NULL").limit(5).collect()]
+    if unknown:
+        raise LookupError(f"lines arrived of deliveries that feed_deliveries does not list: {unknown}")
+    return found
+
+
 def stream_deliveries_to_raw(
     spark: SparkSession,
     tables_dir: str,
@@ -99,7 +113,8 @@ def stream_deliveries_to_raw(
     Within a batch, only the latest delivery per run date matters; it is
     applied unless a later one has already written that partition (from the
     applied-deliveries log), so a replayed or reordered batch never
-    brings back an older file.  audit_date is the delivery's arrival time.
+    brings back an older file.  Run date and arrival, which becomes audit_date,
+    are those of the delivery table, whatever the lines carry.
     """
     base = warehouse or new_workspace(spark, "stream_deliveries_to_raw")
     raw_path, log_path = base + "/raw", base + "/_applied"
@@ -108,7 +123,7 @@ def stream_deliveries_to_raw(
     def handle(batch: DataFrame, batch_id: int) -> None:
         applied = _read_log(spark, log_path, _LOG_SCHEMA).where(F.col("batch_id") < batch_id)
         arrived = whole_deliveries(batch, source, applied)
-        arrivals = feed.delivery_stamps(arrived)
+        arrivals = known_arrivals(arrived, feed.feed_deliveries(spark, tables_dir))
         best = F.max_by(F.struct(*DELIVERY_COLS), F.struct("received_at", "delivery_id"))
         newest = arrivals.groupBy("run_date").agg(best.alias("_b")).select("_b.*")
         last = applied.groupBy("run_date").agg(F.max(F.struct("received_at", "delivery_id")).alias("_last"))
@@ -189,27 +204,44 @@ def stream_delivery_monitor(
     return report.groupBy("delivery_id").agg(F.max_by(F.struct(*columns), "batch_id").alias("_last")).select("_last.*")
 
 
-_STATE_SCHEMA = "isrc string, run_date string, received_at timestamp, delivery_id bigint, plays bigint"
+STATE_BUCKETS = 32
+_STATE_SCHEMA = "isrc string, run_date string, received_at timestamp, delivery_id bigint, plays bigint, bucket int"
+_BUCKETS_SCHEMA = "bucket int, version bigint"
 
 
-def latest_plays_update(state: DataFrame, lines: DataFrame) -> DataFrame:
-    """Upsert a batch of lines into per-song state.
+def delivery_plays(lines: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
+    """State rows of a batch: each delivery's largest line total per recording code."""
+    lines = lines.withColumn("isrc", empty_to_null("isrc")).where("isrc IS NOT NULL")
+    plays = lines.groupBy("isrc", "run_date", "received_at", "delivery_id").agg(F.max(songs.line_total()).alias("plays"))
+    return plays.withColumn("bucket", F.pmod(F.xxhash64("isrc"), F.lit(buckets)).cast("int"))
 
-    A delivery's plays for a key is its largest line total; the stored row is
-    replaced by a delivery whose run date is not earlier, later arrivals
-    winning ties.  One aggregate per key over (state, batch candidates).
+
+def latest_plays_update(state: DataFrame, updates: DataFrame) -> DataFrame:
+    """Upsert ``delivery_plays`` rows into rows of the per-song state.
+
+    The stored row is replaced by a delivery whose run date is not earlier, later
+    arrivals winning ties.  One shuffle by bucket serves the aggregate and the write.
     """
-    key = empty_to_null("isrc")
-    per_delivery = (
-        lines.where(key.isNotNull())
-        .groupBy("isrc", "run_date", "received_at", "delivery_id")
-        .agg(F.max(songs.line_total()).alias("plays"))
-    )
-    both = state.unionByName(per_delivery)
     # Parts of one delivery tie up to the plays, of which the largest counts.
-    order = F.struct("run_date", "received_at", "delivery_id", "plays")
-    best = F.max_by(F.struct("run_date", "received_at", "delivery_id", "plays"), order)
-    return both.groupBy("isrc").agg(best.alias("_b")).select("isrc", "_b.*")
+    best = F.max(F.struct("run_date", "received_at", "delivery_id", "plays"))
+    both = state.unionByName(updates).repartition("bucket")
+    return both.groupBy("bucket", "isrc").agg(best.alias("_b")).select("isrc", "_b.*", "bucket")
+
+
+def _bucket_versions(spark: SparkSession, base: str, before: int) -> dict[int, int]:
+    """Which batch last wrote each bucket, as of the last committed batch before ``before``."""
+    committed = [v for v in committed_versions(spark, f"{base}/buckets") if v < before]
+    if not committed:
+        return {}
+    return {r["bucket"]: r["version"] for r in spark.read.schema(_BUCKETS_SCHEMA).parquet(f"{base}/buckets/v={committed[-1]}").collect()}
+
+
+def _read_buckets(spark: SparkSession, base: str, versions: dict[int, int]) -> DataFrame:
+    if not versions:
+        return spark.createDataFrame([], _STATE_SCHEMA)
+    paths = [f"{base}/state/v={version}/bucket={bucket}" for bucket, version in versions.items()]
+    rows = spark.read.schema(_STATE_SCHEMA).option("basePath", f"{base}/state").parquet(*paths)
+    return rows.select(*spark.createDataFrame([], _STATE_SCHEMA).columns)
 
 
 def stream_song_latest_plays(
@@ -218,42 +250,37 @@ def stream_song_latest_plays(
     warehouse: str | None = None,
     source: str | None = None,
     files_per_batch: int | None = None,
+    buckets: int = STATE_BUCKETS,
 ) -> DataFrame:
     """Keep each song's latest plays as files stream in; the final per-song table.
 
-    State is a table versioned by batch id: batch ``n`` merges its lines into
-    the last committed version before ``n`` and writes version ``n``, so a
-    replayed batch rebuilds the same version and each delivery is applied once.
+    The state is split into buckets of recording codes.  Batch ``n`` reads the
+    buckets that its lines touch, as they were before ``n``, and writes them anew under
+    ``state/v=n``; a small table then says which version of each bucket
+    counts.  A replayed batch rebuilds the same buckets, so each delivery is applied
+    once.  ``buckets`` must stay the same over the life of a stream.
     """
     base = warehouse or new_workspace(spark, "stream_song_latest_plays")
-    state_root = base + "/state"
-
-    def version_path(batch_id: int) -> str:
-        return f"{state_root}/v={batch_id}"
-
-    def committed_before(batch_id: int) -> int | None:
-        versions = [v for v in committed_versions(spark, state_root) if v < batch_id]
-        return max(versions) if versions else None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = committed_before(batch_id)
-        state = spark.read.schema(_STATE_SCHEMA).parquet(version_path(prev)) if prev is not None else spark.createDataFrame([], _STATE_SCHEMA)
-        lines = feed.restamp(batch, feed.delivery_stamps(batch))
-        latest_plays_update(state, lines).write.mode("overwrite").parquet(version_path(batch_id))
+        updates = materialize(delivery_plays(feed.restamp(batch, feed.delivery_stamps(batch)), buckets))
+        versions = _bucket_versions(spark, base, batch_id)
+        touched = [r["bucket"] for r in updates.select("bucket").distinct().collect()]
+        state = _read_buckets(spark, base, {b: v for b, v in versions.items() if b in touched})
+        merged = latest_plays_update(state, updates)
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(f"{base}/state/v={batch_id}")
+        versions |= dict.fromkeys(touched, batch_id)
+        spark.createDataFrame(list(versions.items()), _BUCKETS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{base}/buckets/v={batch_id}")
 
     _run(feed_stream(spark, source or table_glob(tables_dir), files_per_batch), handle, base + "/_checkpoint")
-    last = committed_before(1 << 62)
-    if last is None:
-        return spark.createDataFrame([], "isrc string, run_date string, delivery_id bigint, plays bigint")
-    return spark.read.schema(_STATE_SCHEMA).parquet(version_path(last)).select("isrc", "run_date", "delivery_id", "plays")
+    final = _read_buckets(spark, base, _bucket_versions(spark, base, 1 << 62))
+    return final.select("isrc", "run_date", "delivery_id", "plays")
 
 
 # Cross-check SQL (DuckDB, feed tables registered as views by name) for the
 # final state of each stream.
-_ARRIVED = S.DELIVERY_STAMPS + """,
-dl AS (SELECT run_date, delivery_id, received_at FROM stamps)"""
-
-STREAM_DELIVERIES_TO_RAW_SQL = f"""WITH {_ARRIVED},
+STREAM_DELIVERIES_TO_RAW_SQL = f"""WITH dl AS (
+  SELECT run_date, delivery_id, received_at FROM feed_deliveries WHERE delivery_id IN (SELECT delivery_id FROM song_feed)),
 win AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_date ORDER BY received_at DESC, delivery_id DESC) AS rn FROM dl)
         WHERE rn = 1),
 l AS (SELECT f.* REPLACE (win.run_date AS run_date, win.received_at AS received_at)

@@ -54,7 +54,21 @@ def test_quantiles_within_rank_error(spark, tables):
 
 
 def test_top_artists_bounds(spark, tables):
-    lines = feed.current_lines(spark, tables).where(F.col("artist").isNotNull())
+    check_top_artists(spark, tables)
+
+
+def test_empty_artists_are_no_artists(spark, data_root, tmp_path):
+    """A fifth of the lines get an empty artist, made up for the test."""
+    source = f"{data_root}/sf0.001"
+    lines = spark.read.parquet(f"{source}/song_feed.parquet")
+    artist = F.when(F.pmod(F.xxhash64("isrc", "track"), F.lit(5)) == 0, "").otherwise(F.col("artist"))
+    lines.withColumn("artist", artist).write.parquet(f"{tmp_path}/song_feed.parquet")
+    spark.read.parquet(f"{source}/feed_deliveries.parquet").write.parquet(f"{tmp_path}/feed_deliveries.parquet")
+    check_top_artists(spark, str(tmp_path))
+
+
+def check_top_artists(spark, tables):
+    lines = feed.current_lines(spark, tables).where("artist <> ''")
     per = lines.groupBy("run_date", "artist").count()
     tot = {r[0]: r[1] for r in lines.groupBy("run_date").count().collect()}
     true = {(r[0], r[1]): r[2] / tot[r[0]] for r in per.collect()}

@@ -123,6 +123,36 @@ def test_delivery_spread_over_batches_is_complete(spark, small, tmp_path):
     assert sorted(map(tuple, plays.collect())) == sorted(map(tuple, whole.collect()))
 
 
+def test_lines_load_under_their_delivery_whatever_date_they_carry(spark, small, tmp_path):
+    folder, files = _landing(tmp_path, small)
+    path, part = files[0]
+    # Made up for the test: every line is stamped with a day that no delivery has.
+    column = part.schema.get_field_index("run_date")
+    pq.write_table(part.set_column(column, "run_date", [["2031-01-01"] * part.num_rows]), path)
+    raw = deliveries.stream_deliveries_to_raw(spark, small, warehouse=str(tmp_path / "wh"), source=str(folder))
+    delivery = part["delivery_id"][0].as_py()
+    sent = spark.read.parquet(f"{small}/feed_deliveries.parquet").where(f"delivery_id = {delivery}").first()
+    assert {tuple(r) for r in raw.select("closing_date", "audit_date").distinct().collect()} == {(sent.run_date, sent.received_at)}
+
+
+def test_a_batch_writes_only_the_buckets_that_it_touches(spark, small, tmp_path):
+    folder, files = _landing(tmp_path, small)
+    path, part = files[-1]
+    base = tmp_path / "wh"
+    run = lambda: deliveries.stream_song_latest_plays(spark, small, warehouse=str(base), source=str(folder), files_per_batch=1)
+    _drop(files, len(files) - 1)
+    run()
+    before = {p: p.stat().st_mtime_ns for p in base.glob("state/*/bucket=*/*.parquet")}
+    keyed = [i for i, code in enumerate(part["isrc"].to_pylist()) if code]
+    pq.write_table(part.take(keyed[:2]), path)
+    expected = run()
+    codes = {part["isrc"][i].as_py() for i in keyed[:2]}
+    after = {p: p.stat().st_mtime_ns for p in base.glob("state/*/bucket=*/*.parquet")}
+    assert before.items() <= after.items()
+    assert 1 <= len({p.parent.name for p in after.keys() - before.keys()}) <= len(codes)
+    assert run().count() == expected.count() and len(list(base.glob("state/*/bucket=*/*.parquet"))) == len(after)
+
+
 def test_empty_resend_reports_no_rows(spark, small, tmp_path):
     from datetime import datetime
 
