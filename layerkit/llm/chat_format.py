@@ -36,12 +36,13 @@ _MARK = r"\[/?SYS\]|\[/?INST\]|</?s>|\[ROLE\]|\[/?SAY\]"
 _TURN = rf"(?s)\G(?:\[ROLE\] (.*?)(?<!\\)(?={_MARK}))?({_OPEN}) (.*?)(?<!\\)(?:{_MARK})"
 
 
+# A match begins only where a run of backslashes does, which keeps long runs linear.
 def escape(text: Column) -> Column:
-    return F.regexp_replace(text, rf"(\\*(?:{_MARK}))", r"\\$1")
+    return F.regexp_replace(text, rf"(?<!\\)(\\*+(?:{_MARK}))", r"\\$1")
 
 
 def unescape(text: Column) -> Column:
-    return F.regexp_replace(text, rf"\\(\\*(?:{_MARK}))", "$1")
+    return F.regexp_replace(text, rf"(?<!\\)\\(\\*+(?:{_MARK}))", "$1")
 
 
 def _write(role: Column, text: Column) -> Column:

@@ -1,18 +1,16 @@
 r"""Personal data: fixed formats, and more spans chosen by gradient-boosted trees.
 
 Four fixed formats (email, ip, card, phone) are always reported.  Besides them,
-two generators with high recall propose overlapping candidates: any run around
-an ``@``, and any run of seven or more digits with separators.  Boosted trees
-score each candidate by its format and the characters around it; candidates
-above a threshold calibrated for precision are added, unless they overlap a
-fixed format.
-
-Numbers that stand side by side form one run, which no format fits as a whole.
-Each separate number inside such a run is judged by its own digit count and
-check digit, and added unless a fixed format covers it.
-
-The trees learn from the formats: a candidate counts as personal data if it
-overlaps a fixed one or is an email address in letters of any script.  They are fitted on the candidates of at most ``SAMPLE_DOCS``
+generators with high recall propose overlapping candidates: any run around
+an ``@``, any run of seven or more digits with separators, and each card or
+international number inside a run of several numbers.  Boosted trees score each
+candidate by its format and the characters around it; those above a threshold
+calibrated for precision are added, unless a fixed format has them already.
+
+No labelled personal data exist, so the trees learn from made-up items
+written into short pieces of texts: national phone numbers, addresses in
+other scripts, numbers side by side, and look-alikes such as order numbers,
+dates, amounts and hexadecimal text.  They are fitted on at most ``SAMPLE_DOCS``
 documents, those of smallest hash, and turned into one SQL expression, so that
 scoring is part of the same projection as the search and nothing is shuffled.
 Only DataFrame functions and Spark's own GBTClassifier are used.
@@ -23,6 +21,7 @@ get equal results; an empty table gives an empty table.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier
@@ -33,9 +32,10 @@ from pyspark.sql import functions as F
 from layerkit.llm.spans import labelled, listed, starts, with_matches
 from layerkit.llm.tables import read_table, stored
 
-SAMPLE_DOCS = 20_000
-SAMPLE_CANDIDATES = 20_000
-PRECISION = 0.95
+SAMPLE_DOCS = 100
+# Pieces of each sampled text that every made-up item is written into.
+PIECES = 4
+PRECISION = 0.995
 CONTEXT = 12
 
 # Long runs are matched character by character, which needs no recursion, and
@@ -49,9 +49,13 @@ FORMATS = {
 }
 GENERATORS = {
     "address": r"(?:\G|(?<![^\s@]))[^\s@]*+@[^\s@]++",
-    "number": r"[0-9](?:[0-9 ().-](?<![ ().-]{3}))+(?<![ ().-])",
+    "number": r"\(?[0-9](?:[0-9 ().-](?<![ ().-]{3}))+(?<![ ().-])",
 }
-_ANY_SCRIPT = r"[\p{L}\p{M}\p{N}._%+-]@[\p{L}\p{M}\p{N}-]+\.[\p{L}\p{M}\p{N}-]"
+# Made-up items to learn from; each 9 becomes any digit, and each C completes a valid card number.
+PERSONAL = ["0999 9999999", "(099) 999-9999", "999-999-9999", "099 999 99 99", "0999-999999", "tel. 0999 999999", "ana.99@poçta.рф"]
+PERSONAL += ["jörg9@exämple.de", "999999999999999C 999999999999999C", "9999 9999 9999 999C 9999 9999 9999 999C", "+9 (999) 999-9999 99.9.99.9", "+9 (999) 999-9999 9999 9999 9999 999C"]
+LOOK_ALIKES = ["order 99999999", "no. 9999999999", "9999999", "999999999999", "2099-09-19 19:39", "19.09.2099 19", "9 999 999.00", "999 999 999"]
+LOOK_ALIKES += ["978-9-99-999999-9", "9.9.9.9.9.9.9", "f0999999999e99b", "b99999999a", "c9999999999999d", "d99999999999e", "a999999999f", "9999999999999999", "9999 9999 9999 9999", "99999999999999999", "@name99", "x@y", "99@@99", "9999-9999 9999"]
 MOST_DIGITS = 19
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
@@ -73,7 +77,7 @@ _VALID = {
 
 
 def with_candidates(docs: DataFrame) -> DataFrame:
-    """(doc_id, text) with the spans of each format, the generators' candidates and the numbers inside runs."""
+    """(doc_id, text) with the spans of each format and the candidates that no format has."""
     at, digit = F.contains("text", F.lit("@")), F.col("text").rlike("[0-9]")
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     only = {"email": at, "address": at, "phone": F.contains("text", F.lit("+")), "ip": digit, "card": digit, "number": digit}
@@ -86,9 +90,11 @@ def with_candidates(docs: DataFrame) -> DataFrame:
         F.substring("text", s["end"] + 1, F.lit(CONTEXT)).alias("after"),
     )
     valid = [F.filter(k, lambda s: _VALID[k](s["value"])).alias(k) for k in FORMATS]
-    wide = F.concat("address", F.filter("number", lambda s: _n_digits(s["value"]) >= 7))
-    rows = rows.select("doc_id", "text", *valid, F.transform(wide, around).alias("candidates"), "number")
-    return _with_numbers_inside(rows)
+    wide = F.concat("address", F.filter("number", lambda s: _n_digits(s["value"]).between(7, MOST_DIGITS)))
+    rows = _with_numbers_inside(rows.select("doc_id", "text", *valid, wide.alias("wide"), "number"))
+    # A candidate that touches a format is that format, but one inside a run may stand beside it.
+    free = F.filter("wide", lambda s: ~_overlaps(s, _formats()))
+    return rows.select("doc_id", "text", *FORMATS, F.transform(F.array_distinct(F.concat(free, "inside")), around).alias("candidates"))
 
 
 def _with_numbers_inside(rows: DataFrame) -> DataFrame:
@@ -127,6 +133,9 @@ def features(c: Column) -> list[Column]:
         *[count(value, sign) for sign in ("@", ".", "-", " ", "()")],
         F.length(F.regexp_replace(value, "[^A-Za-z]", "")),
         F.endswith(before, F.lit("+")).cast("int"),
+        value.rlike("^[(]?0").cast("int"),
+        (_n_digits(value).between(16, 19) & F.call_function("luhn_check", _digits(value))).cast("int"),
+        value.rlike(r"@[\p{L}\p{M}\p{N}-]+\.[\p{L}\p{M}\p{N}-]").cast("int"),
         before.rlike(r"[\p{L}\p{N}]$").cast("int"),
         after.rlike(r"^[\p{L}\p{N}]").cast("int"),
         _n_digits(before),
@@ -149,23 +158,27 @@ def _formats() -> Column:
 
 @dataclass
 class CandidateModel:
-    """Boosted trees as nested (feature, threshold, left, right) tuples, and a threshold."""
+    """Boosted trees as nested (feature, threshold, left, right) tuples, and a threshold.
+
+    ``precision`` and ``recall`` are those of held-out candidates at the threshold.
+    """
 
     trees: list
     weights: list[float]
     threshold: float = 1.0
+    precision: float = 0.0
+    recall: float = 0.0
 
     def score(self, c: Column) -> Column:
-        inputs = features(c)
-
-        def value(node) -> Column:
+        def value(node, inputs: Column) -> Column:
             if isinstance(node, float):
                 return F.lit(node)
             feature, threshold, left, right = node
-            return F.when(inputs[feature] <= threshold, value(left)).otherwise(value(right))
+            return F.when(inputs[feature] <= threshold, value(left, inputs)).otherwise(value(right, inputs))
 
-        margin = sum((value(tree) * weight for tree, weight in zip(self.trees, self.weights)), F.lit(0.0))
-        return 1 / (1 + F.exp(-2 * margin))
+        margin = lambda inputs: sum((value(tree, inputs) * weight for tree, weight in zip(self.trees, self.weights)), F.lit(0.0))
+        # The features are worked out once for all trees.
+        return 1 / (1 + F.exp(-2 * F.transform(F.array(F.array(*features(c))), margin)[0]))
 
 
 def _nested(node) -> tuple | float:
@@ -176,44 +189,68 @@ def _nested(node) -> tuple | float:
     return int(split.featureIndex()), float(split.threshold()), _nested(node.leftChild()), _nested(node.rightChild())
 
 
-def fit(docs: DataFrame) -> CandidateModel:
-    """Fit and calibrate on the candidates of a bounded sample of documents."""
-    chosen = docs.select("doc_id", F.xxhash64("doc_id", F.lit(3)).alias("draw")).orderBy("draw", "doc_id").limit(SAMPLE_DOCS)
-    # At most SAMPLE_DOCS ids are broadcast.
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id")
-    rows = (
-        with_candidates(sample)
-        .select("doc_id", _formats().alias("known"), F.explode("candidates").alias("c"))
-        .select("c", (_overlaps(F.col("c"), F.col("known")) | F.col("c.value").rlike(_ANY_SCRIPT)).cast("double").alias("label"), F.xxhash64("doc_id", "c.start").alias("draw"))
-        .orderBy("draw")
-        .limit(SAMPLE_CANDIDATES)
+def _filled(template: str) -> Column:
+    """A made-up item: digits drawn from the column ``draw``, check digits worked out."""
+    digits = lambda n, seed: F.lpad(F.pmod(F.xxhash64("draw", F.lit(seed)), F.lit(10**n)).cast("string"), n, "0")
+    parts = []
+    for seed, part in enumerate(re.findall("[9 ]+C|9+|[^9]+", template)):
+        if part.endswith("C"):
+            number = F.concat(*[digits(len(p), 100 * seed + i) if "9" in p else F.lit(p) for i, p in enumerate(re.findall("9+| +", part))])
+            ends = F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(number, d.cast("string")))
+            parts.append(F.filter(ends, lambda n: F.call_function("luhn_check", _digits(n)))[0])
+        else:
+            parts.append(digits(len(part), seed) if "9" in part else F.lit(part))
+    return F.concat(*parts)
+
+
+def made_up_candidates(docs: DataFrame) -> DataFrame:
+    """(c, label): candidates from made-up items inside pieces of a bounded sample of texts."""
+    sample = docs.select(F.xxhash64("doc_id", F.lit(3)).alias("id"), F.coalesce("text", F.lit("")).alias("text")).orderBy("id", "text").limit(SAMPLE_DOCS)
+    draws = sample.select("text", F.explode(F.transform(F.sequence(F.lit(1), F.lit(PIECES)), lambda i: F.xxhash64("id", i))).alias("draw"))
+    place = F.pmod(F.xxhash64("draw", F.lit(1)), F.length("text") + 1).cast("int")
+    # Digits and signs of the text itself would make other candidates, of unknown kind.
+    words = lambda part: F.translate(part, "0123456789@+()", "")
+    item = lambda template, label: F.struct(_filled(template).alias("item"), F.lit(label).alias("label"))
+    pieces = draws.select(
+        "draw",
+        F.concat(words(F.substring("text", F.greatest(place - 30, F.lit(1)), F.lit(30))), F.lit(" ")).alias("before"),
+        F.concat(F.lit(" "), words(F.substring("text", place + 1, F.lit(30)))).alias("after"),
     )
-    rows = stored(rows, "pii-sample")
+    items = F.inline(F.array(*[item(t, 1.0) for t in PERSONAL], *[item(t, 0.0) for t in LOOK_ALIKES]))
+    pieces = stored(pieces.select("before", "after", items).repartition(32), "pii-pieces")
+    spot = F.struct(F.length("before").alias("start"), (F.length("before") + F.length("item")).alias("end"), "label")
+    found = with_candidates(pieces.select(spot.alias("doc_id"), F.concat("before", "item", "after").alias("text")))
+    within = found.select(F.col("doc_id").alias("item"), F.explode("candidates").alias("c")).where("c.start < item.end AND item.start < c.end")
+    return within.select("c", "item.label")
+
+
+def fit(docs: DataFrame) -> CandidateModel:
+    """Fit and calibrate on made-up candidates in a bounded sample of documents."""
+    rows = stored(made_up_candidates(docs), "pii-sample")
     names = [f"f{i}" for i in range(len(features(F.col("c"))))]
-    table = rows.select("label", *[f.alias(n) for f, n in zip(features(F.col("c")), names)])
-    training = VectorAssembler(inputCols=names, outputCol="features").transform(table.where(F.pmod(F.hash(*names), F.lit(4)) > 0))
+    held_out = F.pmod(F.xxhash64("c.value", F.lit(4)), F.lit(4)) == 0
+    table = rows.where(~held_out).select("label", *[f.alias(n) for f, n in zip(features(F.col("c")), names)])
+    training = VectorAssembler(inputCols=names, outputCol="features").transform(table)
     if training.select("label").distinct().count() < 2:
         return CandidateModel([], [])
-    fitted = GBTClassifier(labelCol="label", maxIter=8, maxDepth=3, seed=3).fit(training.select("label", "features"))
+    fitted = GBTClassifier(labelCol="label", maxIter=12, maxDepth=4, seed=3).fit(training.select("label", "features"))
     model = CandidateModel([_nested(t._call_java("rootNode")) for t in fitted.trees], list(fitted.treeWeights))
-    held = rows.where(F.pmod(F.hash(*features(F.col("c"))), F.lit(4)) == 0)
-    scores = held.groupBy(F.round(model.score(F.col("c")), 3).alias("score")).agg(F.sum("label").alias("good"), F.count("*").alias("n"))
+    scores = rows.where(held_out).groupBy(F.round(model.score(F.col("c")), 3).alias("score")).agg(F.sum("label").alias("good"), F.count("*").alias("n"))
+    scores = scores.orderBy(F.desc("score")).collect()  # a thousand at most
     good = n = 0
-    for score, more, rows_here in scores.orderBy(F.desc("score")).collect():  # a thousand scores at most
+    for score, more, rows_here in scores:
         good, n = good + more, n + rows_here
         if good >= PRECISION * n:
-            model.threshold = score
+            model.threshold, model.precision, model.recall = score - 0.0005, good / n, good / sum(r["good"] for r in scores)
     return model
 
 
 def find_personal_data(docs: DataFrame, model: CandidateModel | None = None) -> DataFrame:
-    """(doc_id, text, one array per format, added): ``added`` are the spans the trees chose and the numbers inside runs."""
+    """(doc_id, text, one array per format, added): ``added`` are the spans that the trees chose, in order."""
     model = model or fit(docs)
-    chosen = lambda c: ~_overlaps(c, F.col("known")) & (model.score(c) >= model.threshold)
-    found = with_candidates(docs).withColumn("known", _formats())
-    added = F.filter("candidates", chosen) if model.trees else F.slice("candidates", 1, 0)
-    plain = F.transform(added, lambda s: F.struct(s["start"], s["end"], s["value"]))
-    return found.select("doc_id", "text", *FORMATS, F.concat(plain, "inside").alias("added"))
+    chosen = F.filter("candidates", lambda c: model.score(c) >= model.threshold) if model.trees else F.slice("candidates", 1, 0)
+    plain = F.transform(chosen, lambda s: F.struct(s["start"], s["end"], s["value"]))
+    return with_candidates(docs).select("doc_id", "text", *FORMATS, F.array_sort(plain).alias("added"))
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,8 +270,7 @@ def redact(docs: DataFrame) -> DataFrame:
 
     Other columns, ``n_chars`` included, stay as they are; so do texts without spans.
     """
-    row = F.struct(*[F.col(c) for c in docs.columns])
-    found = find_personal_data(docs.select(row.alias("doc_id"), "text"), fit(docs))
+    found = find_personal_data(docs.select(F.struct("*").alias("doc_id"), "text"), fit(docs))
     spans = F.array_sort(
         F.transform(labelled({k: F.col(k) for k in FORMATS} | {"other": F.col("added")}), lambda s: F.struct(s["start"], s["end"], s["kind"]))
     )

@@ -27,6 +27,16 @@ def test_conversations_read_back_what_was_written(spark):
         assert r.loss_sha256 == sha("".join(text for role, text in own if role == "assistant"))
 
 
+def test_very_long_runs_of_marks_and_backslashes_read_back(spark):
+    # Made up: texts that are nothing but backslashes or marks, and both.
+    texts = ["\\" * 1_000_000, "[/INST]" * 300_000, "\\[INST]" * 100_000 + "\\" * 100_000]
+    rows = chat_format.conversation_digests(
+        spark.createDataFrame([(i, 0, "user", t) for i, t in enumerate(texts)], "conv_id long, turn int, role string, text string")
+    ).collect()
+    sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
+    assert {r.conv_id: r.turns_sha256 for r in rows} == {i: sha(f"user\n{t}\n") for i, t in enumerate(texts)}
+
+
 def test_search_matches_brute_force(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(topk_search, "QUERY_BLOCK", 3)
     monkeypatch.setattr(topk_search, "CANDIDATE_BLOCK", 40)
