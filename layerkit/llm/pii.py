@@ -53,7 +53,7 @@ GENERATORS = {
 }
 # Made-up items to learn from; each 9 becomes any digit, and each C completes a valid card number.
 PERSONAL = ["0999 9999999", "(099) 999-9999", "999-999-9999", "099 999 99 99", "0999-999999", "tel. 0999 999999", "ana.99@poçta.рф"]
-PERSONAL += ["jörg9@exämple.de", "999999999999999C 999999999999999C", "9999 9999 9999 999C 9999 9999 9999 999C", "+9 (999) 999-9999 99.9.99.9", "+9 (999) 999-9999 9999 9999 9999 999C"]
+PERSONAL += ["jörg9@exämple.de", "иван@почта.рф,", "999999999999999C 999999999999999C", "9999 9999 9999 999C 9999 9999 9999 999C", "+9 (999) 999-9999 99.9.99.9", "+9 (999) 999-9999 9999 9999 9999 999C"]
 LOOK_ALIKES = ["order 99999999", "no. 9999999999", "9999999", "999999999999", "2099-09-19 19:39", "19.09.2099 19", "9 999 999.00", "999 999 999"]
 LOOK_ALIKES += ["978-9-99-999999-9", "9.9.9.9.9.9.9", "f0999999999e99b", "b99999999a", "c9999999999999d", "d99999999999e", "a999999999f", "9999999999999999", "9999 9999 9999 9999", "99999999999999999", "@name99", "x@y", "99@@99", "9999-9999 9999"]
 MOST_DIGITS = 19
