@@ -34,7 +34,7 @@ from layerkit.llm.tables import read_table, slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-LEAF_CHARS = 8192
+LEAF_CHARS = 512
 FIRST_WINDOW = 64
 
 _CUT = regex.compile(r"(?<=\S)(?=[ \t\n\r])|(?<=[A-Za-z])(?=[!-@\[-`{-~])")
