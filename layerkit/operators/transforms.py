@@ -159,3 +159,22 @@ def positions_within_groups(
     joined = numbered.join(broadcast_if_small(blocks.select(*group_cols, "_block", "_first", "_before")), [*group_cols, "_block"])
     pos = (F.col("_before") + F.col("_id") - F.col("_first") + F.lit(1)).cast("long")
     return joined.withColumn(position_col, pos).drop("_block", "_id", "_first", "_before")
+
+
+def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], sum_cols: Sequence[str]) -> DataFrame:
+    """Replace ``sum_cols`` by their running totals within each group, in ascending order.
+
+    Rows are range-partitioned on (group, order), so a huge group spans many
+    tasks; each task's block of a group starts from the totals of the blocks
+    before it.  Group columns must not be NULL, and the order must be total.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.repartitionByRange(parts, *group_cols, *order_cols).withColumn("_block", F.spark_partition_id()).checkpoint(eager=True)
+    earlier = Window.partitionBy(*group_cols).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = dealt.groupBy(*group_cols, "_block").agg(*[F.sum(c).alias(f"_{c}") for c in sum_cols])
+    before = blocks.select(*group_cols, "_block", *[F.coalesce(F.sum(f"_{c}").over(earlier), F.lit(0)).alias(f"_{c}") for c in sum_cols])
+    so_far = Window.partitionBy(*group_cols, "_block").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {c: F.sum(c).over(so_far) + F.col(f"_{c}") for c in sum_cols}
+    joined = dealt.join(broadcast_if_small(before), [*group_cols, "_block"])
+    return joined.select(*[totals[c].alias(c) if c in totals else F.col(c) for c in df.columns])
