@@ -8,7 +8,7 @@ survivor, an estimate) or depends on the engine's schema have no statement.
 
 from __future__ import annotations
 
-from layerkit.plans import analytics, charts, contract_jobs, figures, gates, layers, loads, play_series, profiles, runs, song_history
+from layerkit.plans import analytics, charts, contract_jobs, figures, gates, layers, loads, play_series, profiles, runs, song_history, view_changes
 from layerkit.streaming import deliveries
 
 _SOURCES = {
@@ -65,6 +65,7 @@ _SOURCES = {
     charts: ["weekly_song_chart", "unusual_play_jumps"],
     figures: ["build_figures_layer", "figure_distribution_drift"],
     play_series: ["daily_play_series", "platform_rank_agreement"],
+    view_changes: ["publish_views_changes"],
     song_history: ["song_attribute_history"],
     deliveries: ["stream_deliveries_to_raw", "stream_delivery_monitor", "stream_song_latest_plays"],
 }

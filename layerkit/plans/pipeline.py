@@ -21,7 +21,7 @@ from layerkit.plans import songs
 from layerkit.plans.clock import DEFAULT_AS_OF, DEFAULT_AUDIT_AT
 from layerkit.plans.gates import quarantine_reasons
 from layerkit.plans.layers import read_layer, write_layer
-from layerkit.sources.files import read_csv, read_staging, read_staging_folder
+from layerkit.sources.files import read_csv, read_staging, read_staging_folder, split_line, staging_paths
 
 
 def read_gated_staging(spark: SparkSession, path: str, **options) -> DataFrame:
@@ -115,6 +115,42 @@ def load_staging_folder(
     return compare_layers(spark, clean.select(F.col("run_date").alias("closing_date")), warehouse, dates, blocking)
 
 
+def salvage_staging_folder(spark: SparkSession, folder: str, warehouse: str, audit_at=DEFAULT_AUDIT_AT) -> DataFrame:
+    """Load the whole lines of all staging files of a folder into raw; set damaged ones apart.
+
+    A line is damaged if it has more or fewer fields than its file's header; padding
+    or cutting it would put figures into the wrong columns.  ``damaged_lines``
+    holds such lines of this load, field by field.  Returns, per file, the lines read,
+    stored in raw and stored as damaged.  A date without whole lines leaves raw as it was.
+    """
+    base = warehouse.rstrip("/")
+    read = read_staging_folder(spark, folder, damaged="damaged")
+    read.write.mode("overwrite").parquet(f"{base}/staging_lines")
+    lines = spark.read.schema(read.schema).parquet(f"{base}/staging_lines")
+    fields = split_line("damaged")
+    damaged = lines.where("damaged IS NOT NULL").select(F.col("run_date").alias("closing_date"), F.size(fields).alias("field_count"), fields.alias("fields"))
+    damaged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("closing_date").parquet(f"{base}/damaged_lines")
+    write_layer(songs.build_raw(lines.where("damaged IS NULL"), audit_at=audit_at), "raw", layer_paths(warehouse)["raw"])
+
+    count = lambda rows, date, name: rows.groupBy(F.col(date).alias("run_date")).agg(F.count(F.lit(1)).alias(name))
+    whole = lines.where("damaged IS NULL").select("run_date").distinct()
+    raw = read_layer(spark, "raw", layer_paths(warehouse)["raw"])
+    report = spark.createDataFrame([(date,) for date in staging_paths(spark, folder)], "run_date string")
+    for side in (
+        count(lines, "run_date", "lines_read"),
+        count(raw, "closing_date", "lines_loaded").join(whole, "run_date", "left_semi"),
+        count(damaged_lines(spark, warehouse), "closing_date", "lines_damaged"),
+    ):
+        report = report.join(side, "run_date", "left")
+    return report.na.fill(0)
+
+
+def damaged_lines(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The damaged lines that the last salvage of a staging folder set apart."""
+    schema = "field_count int, fields array<string>, closing_date string"
+    return spark.read.schema(schema).parquet(f"{warehouse.rstrip('/')}/damaged_lines").select("closing_date", "field_count", "fields")
+
+
 def loaded_dates(spark: SparkSession, warehouse: str) -> list[str]:
     """Run dates that the last load of a staging folder wrote."""
     lines = spark.read.parquet(f"{warehouse.rstrip('/')}/classified")

@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -123,12 +123,27 @@ def staging_paths(spark: SparkSession, folder: str) -> dict[str, str]:
     return {p.getName()[len(STAGING_PREFIX) : -len(STAGING_SUFFIX)]: p.toString() for p in paths}
 
 
-def read_staging_folder(spark: SparkSession, folder: str, sep: str = ",") -> DataFrame:
+def split_line(line: Column | str, sep: str = ",") -> Column:
+    """The fields of one comma-separated line, as they were before quoting; empty ones are NULL.
+
+    For lines that were cut out whole, such as damaged ones; quoted fields may
+    hold separators, doubled quotes and line breaks.
+    """
+    field = f"{re.escape(sep)}(\"(?:[^\"]++|\"\")*+\"|[^{re.escape(sep)}]*+)"
+    fields = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(field), 1)
+    inner = lambda f: F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+    plain = lambda f: F.when((F.length(f) >= 2) & f.startswith('"') & f.endswith('"'), inner(f)).otherwise(f)
+    return F.transform(fields, lambda f: F.nullif(plain(f), F.lit("")))
+
+
+def read_staging_folder(spark: SparkSession, folder: str, sep: str = ",", damaged: str | None = None) -> DataFrame:
     """The lines of all staging files of a folder, with the run date from each file's name.
 
     Columns bind by header name, file by file, so files may order them
     differently; files with one header are read in one scan.  Texts come back
     as they were: separators, quotes, backslashes, line breaks and outer spaces included.
+    With ``damaged``, a column of that name holds the whole line where its number of
+    fields is not the header's, and NULL elsewhere.
     """
     from layerkit.plans.songs import FEED_COLUMNS, staging_from_csv
 
@@ -137,10 +152,14 @@ def read_staging_folder(spark: SparkSession, folder: str, sep: str = ",") -> Dat
     for path in staging_paths(spark, folder).values():
         by_header.setdefault(tuple(read_csv(spark, path, **options).columns), []).append(path)
     run_date = F.regexp_extract("_metadata.file_path", f".*/{STAGING_PREFIX}([^/]*?){re.escape(STAGING_SUFFIX)}(?:/[^/]*)?$", 1)
+    extra = [damaged] if damaged else []
     found = []
     for header, paths in by_header.items():
-        rows = spark.read.options(header=True, **options).schema(StructType([StructField(c, StringType()) for c in header])).csv(paths)
-        found.append(staging_from_csv(rows.withColumn("run_date", run_date), keep=["run_date"]))
+        schema = StructType([StructField(c, StringType()) for c in [*header, *extra]])
+        reader = spark.read.options(header=True, **options).schema(schema)
+        if damaged:
+            reader = reader.option("columnNameOfCorruptRecord", damaged)
+        found.append(staging_from_csv(reader.csv(paths).withColumn("run_date", run_date), keep=["run_date", *extra]))
     if not found:
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in ["run_date", *FEED_COLUMNS]))
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in ["run_date", *extra, *FEED_COLUMNS]))
     return reduce(DataFrame.unionByName, found)

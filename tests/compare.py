@@ -40,7 +40,8 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, repr(type(x)), x if x is not None else 0) for x in row)
+    # Lists may hold None, which has no order, so they sort by their text.
+    return tuple((x is None, repr(type(x)), 0 if x is None else repr(x) if isinstance(x, tuple) else x) for x in row)
 
 
 def normalise(rows):

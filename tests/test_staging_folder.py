@@ -84,3 +84,21 @@ def test_a_difference_between_stored_tables_is_reported(spark, folder, warehouse
     assert [(r.check_name, r.closing_date, r.difference) for r in report] == [("raw_views", "2024-05-02", -10)]
     with pytest.raises(QualityError):
         pipeline.compare_layers(spark, source, warehouse, list(files), blocking=True)
+
+
+def test_damaged_lines_are_set_apart_field_by_field(spark, folder, warehouse, tmp_path):
+    path, files = folder
+    lines = [[draw.choice(TEXTS) for _ in range(n)] for draw in [random.Random(4)] for n in (28, 29, 2, 31, 29, 30)]
+    # A lone first field must not be empty, as that would be a blank line.
+    with open(tmp_path / "staging" / "song_data_2024-05-04.csv", "w", newline="", encoding="utf-8") as out:
+        writer = csv.writer(out, lineterminator="\n")
+        writer.writerows([songs.STAGING_HEADERS, *lines])
+    with open(tmp_path / "staging" / "song_data_2024-05-05.csv", "w", newline="", encoding="utf-8") as out:
+        csv.writer(out, lineterminator="\n").writerow(songs.STAGING_HEADERS)
+    report = {r.run_date: tuple(r)[1:] for r in pipeline.salvage_staging_folder(spark, path, warehouse).collect()}
+    assert report == {d: (40, 40, 0) for d in files} | {"2024-05-04": (6, 2, 4), "2024-05-05": (0, 0, 0)}
+    got = [(r.closing_date, r.field_count, r.fields) for r in pipeline.damaged_lines(spark, warehouse).collect()]
+    expected = [("2024-05-04", len(line), [text or None for text in line]) for line in lines if len(line) != 29]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+    raw = read_layer(spark, "raw", warehouse + "/raw").where("closing_date = '2024-05-04'").select("cr_track_name", "cr_explicit_content")
+    assert sorted(map(tuple, raw.collect()), key=repr) == sorted(((x[0] or None, x[-1] or None) for x in lines if len(x) == 29), key=repr)
