@@ -10,6 +10,7 @@ from layerkit.plans import songs
 from layerkit.plans import sql_snippets as S
 from layerkit.plans.clock import DEFAULT_AS_OF, DEFAULT_AUDIT_AT
 from layerkit.plans.layers import main_frame
+from layerkit.sources.files import read_parquet, write_parquet
 from layerkit.sources.storage import committed_versions, new_workspace
 
 KEY = songs.MASTER_KEY
@@ -20,19 +21,39 @@ def keyed_main(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, audit_
     return main_frame(spark, tables_dir, as_of, audit_at).where(F.col(KEY).isNotNull())
 
 
+def stored_snapshots(spark: SparkSession, tables_dir: str, base: str) -> list[DataFrame]:
+    """Each snapshot's songs with their attributes, in date order.
+
+    They are written once, partitioned by date, so that a merge reads its own date only.
+    """
+    main = keyed_main(spark, tables_dir).select(KEY, *ATTRS, "closing_date")
+    write_parquet(main, base + "/snapshots")
+    table = read_parquet(spark, base + "/snapshots", main.schema)
+    dates = sorted(r["closing_date"] for r in table.select("closing_date").distinct().collect())
+    return [songs.filter_snapshot(table, date) for date in dates]
+
+
 def current_song_attributes(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
-    """One row per song with its latest attributes, merged from every snapshot.
+    """One row per song with its latest attributes: every snapshot merged into the stored table in turn.
 
-    The merge is order-free and idempotent, so all snapshots merge into the
-    (initially empty) stored table in one job; the result is written as the
-    current table and read back.
+    With a ``warehouse``, its table is carried on; merging a date again changes nothing.
     """
-    updates = H.snapshot_state(keyed_main(spark, tables_dir), KEY, "closing_date", ATTRS)
-    empty = updates.limit(0)
-    state = H.merge_current(empty, updates, KEY)
-    path = (warehouse or new_workspace(spark, "current_song_attributes")) + "/current"
-    state.write.mode("overwrite").parquet(path)
-    return H.current_view(spark.read.parquet(path), KEY, ATTRS)
+    base = warehouse or new_workspace(spark, "current_song_attributes")
+    for snapshot in stored_snapshots(spark, tables_dir, base):
+        merge_snapshot_into_current(spark, base + "/current", snapshot)
+    return read_current(spark, base + "/current")
+
+
+def read_current(spark: SparkSession, table_root: str) -> DataFrame:
+    """The current table as last committed; without rows if nothing was merged yet."""
+    versions = committed_versions(spark, table_root)
+    state = spark.read.parquet(f"{table_root}/v={versions[-1]}") if versions else _no_state(spark)
+    return H.current_view(state, KEY, ATTRS)
+
+
+def _no_state(spark: SparkSession) -> DataFrame:
+    rows = spark.createDataFrame([], songs.MAIN_SCHEMA)
+    return H.snapshot_state(rows, KEY, "closing_date", ATTRS)
 
 
 def merge_snapshot_into_current(spark: SparkSession, table_root: str, snapshot: DataFrame) -> DataFrame:
@@ -48,7 +69,7 @@ def merge_snapshot_into_current(spark: SparkSession, table_root: str, snapshot:
     if versions:
         state = spark.read.parquet(f"{table_root}/v={versions[-1]}")
     else:
-        state = H.snapshot_state(snapshot.limit(0), KEY, "closing_date", ATTRS)
+        state = _no_state(spark)
     updates = H.snapshot_state(snapshot.where(F.col(KEY).isNotNull()), KEY, "closing_date", ATTRS)
     target = f"{table_root}/v={(versions[-1] + 1) if versions else 0}"
     H.merge_current(state, updates, KEY).write.mode("overwrite").parquet(target)
@@ -87,7 +108,16 @@ def merge_snapshot_into_history(spark: SparkSession, table_root: str, snapshot:
 
 
 def song_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Versions of each song's attributes: one row per period of unchanged values."""
+    """Versions of each song's attributes: every snapshot merged into the stored history in turn."""
+    base = new_workspace(spark, "song_attribute_history")
+    history = H.build_versions(H.consistent_daily_attributes(spark.createDataFrame([], songs.MAIN_SCHEMA), KEY, "closing_date", ATTRS), KEY, "closing_date", ATTRS)
+    for snapshot in stored_snapshots(spark, tables_dir, base):
+        history = merge_snapshot_into_history(spark, base + "/history", snapshot)
+    return history
+
+
+def history_at_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same history built from all snapshots in one job, for a first backfill."""
     daily = H.consistent_daily_attributes(keyed_main(spark, tables_dir), KEY, "closing_date", ATTRS)
     return H.build_versions(daily, KEY, "closing_date", ATTRS)
 

@@ -68,38 +68,27 @@ def test_incremental_history_equals_batch(spark):
     assert _table(history.select("song", "valid_from", "valid_to", "is_current", *ATTRS)) == batch
 
 
-def test_stored_merges_one_date_at_a_time(spark, data_root, tmp_path):
+def test_current_table_merged_by_date_equals_one_merge_of_all(spark, data_root, warehouse):
     from layerkit.plans import song_history
-    from layerkit.plans.layers import main_frame
 
     tables = f"{data_root}/sf0.001"
-    main = main_frame(spark, tables)
-    dates = sorted(r[0] for r in main.select("closing_date").distinct().collect())
-    root = str(tmp_path / "current")
-    order = dates[::-1] + dates[:3]
-    for day in order:
-        table = song_history.merge_snapshot_into_current(spark, root, main.where(f"closing_date = '{day}'"))
-    expected = song_history.current_song_attributes(spark, tables, warehouse=str(tmp_path / "batch"))
-    key = ["cm_song_id", "first_seen_date", "last_seen_date", "dates_seen"]
-    assert _table(table.select(*key)) == _table(expected.select(*key))
-
-
-def test_stored_history_merged_in_date_order_equals_batch(spark, data_root, tmp_path):
-    import pytest
-
+    stored = song_history.current_song_attributes(spark, tables, warehouse)
+    main = song_history.keyed_main(spark, tables)
+    at_once = H.current_view(H.snapshot_state(main, "cm_song_id", "closing_date", song_history.ATTRS).transform(
+        lambda state: H.merge_current(state.limit(0), state, "cm_song_id")), "cm_song_id", song_history.ATTRS)
+    expected = _table(at_once)
+    assert _table(stored) == expected
+    # An early date merged again neither counts twice nor overwrites later attributes.
+    first = main.where("closing_date = '2024-05-02'")
+    assert first.count() and _table(song_history.merge_snapshot_into_current(spark, warehouse + "/current", first)) == expected
+
+
+def test_history_merged_by_date_equals_history_at_once(spark, data_root):
     from layerkit.plans import song_history
-    from layerkit.plans.layers import main_frame
 
     tables = f"{data_root}/sf0.001"
-    main = main_frame(spark, tables)
-    dates = sorted(r[0] for r in main.select("closing_date").distinct().collect())
-    root = str(tmp_path / "history")
-    for day in dates:
-        history = song_history.merge_snapshot_into_history(spark, root, main.where(f"closing_date = '{day}'"))
-    batch = song_history.song_attribute_history(spark, tables)
-    assert _table(history) == _table(batch.select(*song_history.HISTORY_COLUMNS))
-    with pytest.raises(ValueError, match="not later"):
-        song_history.merge_snapshot_into_history(spark, root, main.where(f"closing_date = '{dates[0]}'"))
+    merged = song_history.song_attribute_history(spark, tables)
+    assert _table(merged) == _table(song_history.history_at_once(spark, tables))
 
 
 def test_late_snapshot_is_refused_after_one_without_changes(spark, data_root, tmp_path):
