@@ -14,7 +14,8 @@ output, drawn evenly from however many there are, in such a way that longer
 texts mostly keep the coordinates of shorter ones.  The share of equal places
 estimates the share of coordinates at which the outputs agree.
 
-Near texts are found by bands of sampled places and verified on all places.
+Near texts are found by bands of places and verified on all places.  There are more
+bands than places in which near fingerprints differ, so each near pair shares a band.
 
 Defined results: a null text counts as empty; empty texts share one
 fingerprint; equal texts have equal fingerprints; an empty table gives an empty
@@ -23,6 +24,7 @@ table.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,9 +33,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from layerkit.llm.tables import stored
+
 PLACES = 128
-BANDS, BAND_PLACES = 8, 6
 NEAR = 0.8
+LEAST_EQUAL = math.ceil(NEAR * PLACES)
+BANDS = PLACES - LEAST_EQUAL + 1
+# Fingerprints of a band that one task compares with as many others.
+BLOCK = 4096
 GRAM = 4
 # Every fourth stretch is four times as long as the others.
 SHORTEST, LONGEST, GROWTH, FOURTH = 64, 1 << 14, 128, 4
@@ -140,18 +147,65 @@ def likeness(a: Column | str, b: Column | str) -> Column:
     return compare(a, b)
 
 
+def _first_near(units: pa.Table) -> pa.Table:
+    """For each asking fingerprint of a unit, the smallest earlier id whose fingerprint is near."""
+    units = units.sort_by([("unit", "ascending"), ("id", "ascending")])
+    ids, asks = units.column("id").to_numpy(), units.column("asks").to_numpy()
+    places = np.frombuffer(b"".join(units.column("fingerprint").to_pylist()), np.uint8).reshape(-1, PLACES)
+    cuts = np.flatnonzero(np.diff(units.column("unit").to_numpy())) + 1
+    found = []
+    for start, end in zip([0, *cuts], [*cuts, len(ids)]):
+        others = start + np.flatnonzero(~asks[start:end])
+        other_places, other_ids = places[others], ids[others]
+        for at in start + np.flatnonzero(asks[start:end]):
+            earlier = np.searchsorted(other_ids, ids[at])
+            near = np.flatnonzero((other_places[:earlier] == places[at]).sum(axis=1) >= LEAST_EQUAL)
+            if len(near):
+                found.append((ids[at], places[at].tobytes(), other_ids[near[0]]))
+    columns = list(zip(*found)) or [[], [], []]
+    return pa.table({"id": pa.array(columns[0], pa.int64()), "fingerprint": pa.array(columns[1], pa.binary()), "near_id": pa.array(columns[2], pa.int64())})
+
+
+def _search_bands(asking: DataFrame, kinds: DataFrame, shared: DataFrame) -> DataFrame:
+    """(id, fingerprint, near_id) of the ``asking`` fingerprints, compared with all that share a band.
+
+    A band is a unit of comparison.  A large one is cut into blocks, and every two
+    blocks are a unit.  A task takes packs of units of about eight blocks in all.
+    """
+    asked = shared.join(asking.select("id").distinct(), "id", "left_semi")
+    blocks = lambda name: F.ceil(F.count(F.lit(1)) / BLOCK).alias(name)
+    sizes = asked.groupBy("band").agg(blocks("asking_blocks")).join(shared.groupBy("band").agg(blocks("other_blocks")), "band")
+    own = lambda name: F.pmod(F.xxhash64("id"), name).alias(name)
+    each = lambda name: F.explode(F.sequence(F.lit(0).cast("long"), F.col(name) - 1)).alias(name)
+    askers = asked.join(sizes, "band").select("id", "band", own("asking_blocks"), each("other_blocks"), F.lit(True).alias("asks"))
+    others = shared.join(sizes, "band").select("id", "band", each("asking_blocks"), own("other_blocks"), F.lit(False).alias("asks"))
+    unit = F.xxhash64("band", "asking_blocks", "other_blocks").alias("unit")
+    units = stored(askers.unionByName(others).select("id", "asks", unit), "band-units")
+    packs = 1 + units.count() // (8 * BLOCK)
+    rows = units.where("asks").join(asking, "id").unionByName(units.where("not asks").join(kinds, "id"))
+    return rows.groupBy(F.pmod("unit", F.lit(packs))).applyInArrow(_first_near, "id long, fingerprint binary, near_id long")
+
+
 def nearest_earlier(prints: DataFrame) -> DataFrame:
-    """(doc_id, near_id): for documents with a near earlier one, the first found by bands.
+    """(doc_id, near_id): for documents with a near earlier one, the smallest such id.
 
-    Each band points its documents at the smallest id with the same places; the
-    pairs are then verified on whole fingerprints.  No band lists its pairs.
+    Equal fingerprints are looked up once.  Most near ones are near the smallest id
+    that shares a band with them, which settles them; only the others are compared
+    with all that share a band.
     """
-    rng = np.random.default_rng(29)
-    places = [sorted(rng.choice(PLACES, BAND_PLACES, replace=False).tolist()) for _ in range(BANDS)]
-    keys = [F.xxhash64(F.lit(i), *[F.substring("fingerprint", p + 1, 1) for p in band]) for i, band in enumerate(places)]
-    banded = prints.select("doc_id", F.explode(F.array(*keys)).alias("band"))
-    first = banded.groupBy("band").agg(F.min("doc_id").alias("near_id"), F.max("doc_id").alias("last")).where("near_id < last")
-    pairs = banded.join(first, "band").where("near_id < doc_id").select("doc_id", "near_id").distinct()
-    other = prints.select(F.col("doc_id").alias("near_id"), F.col("fingerprint").alias("near_print"))
-    verified = pairs.join(prints.select("doc_id", "fingerprint"), "doc_id").join(other, "near_id")
-    return verified.where(likeness("fingerprint", "near_print") >= NEAR).groupBy("doc_id").agg(F.min("near_id").alias("near_id"))
+    places = np.array_split(np.random.default_rng(29).permutation(PLACES), BANDS)
+    keys = [F.xxhash64(F.lit(i), *[F.substring("fingerprint", int(p) + 1, 1) for p in band]) for i, band in enumerate(places)]
+    kinds = stored(prints.groupBy("fingerprint").agg(F.min(F.col("doc_id").cast("long")).alias("id")), "print-kinds")
+    banded = kinds.select("id", F.explode(F.array(*keys)).alias("band"))
+    first = banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    shared = stored(banded.join(first, "band").select("id", "band", "first").distinct(), "shared-bands")
+    earliest = shared.groupBy("id").agg(F.min("first").alias("near_id")).where("near_id < id")
+    other = kinds.select(F.col("id").alias("near_id"), F.col("fingerprint").alias("near_print"))
+    tried = kinds.join(earliest, "id").join(other, "near_id").withColumn("near", likeness("fingerprint", "near_print") >= NEAR)
+    tried = stored(tried.groupBy("id", "fingerprint").agg(F.min(F.when(F.col("near"), F.col("near_id"))).alias("near_id")), "first-tries")
+    searched = _search_bands(tried.where("near_id IS NULL").drop("near_id"), kinds, shared)
+    near = tried.where("near_id IS NOT NULL").unionByName(searched).select("fingerprint", "near_id")
+    # A fingerprint's own first document is near its later ones.
+    near = near.unionByName(kinds.select("fingerprint", F.col("id").alias("near_id")))
+    near = near.groupBy("fingerprint").agg(F.min("near_id").alias("near_id"))
+    return prints.join(near, "fingerprint").where("near_id < doc_id").groupBy("doc_id").agg(F.min("near_id").alias("near_id"))
