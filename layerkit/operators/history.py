@@ -103,27 +103,24 @@ def merge_history(history: DataFrame, snapshot: DataFrame, key: str, date_col: s
     every version in ``history``.  Keys whose attributes changed get their
     current version closed the day before and a new current version; keys
     that are new get a first version; others are unchanged.
+
+    One window by key sees each current version beside the snapshot's row, so
+    nothing is joined and no table is sent to every task.  Closed versions stay as they are.
     """
-    tup = F.struct(*[F.col(a) for a in attrs])
-    current = history.where("is_current").select(key, "valid_from", tup.alias("_cur"))
-    snap = snapshot.select(key, F.col(date_col).alias("_date"), F.col("_attrs"))
-    joined = snap.join(current, key, "left")
-    changed = joined.where(F.col("_cur").isNull() | ~F.col("_cur").eqNullSafe(F.col("_attrs")))
-    closing = changed.where(F.col("_cur").isNotNull()).select(
-        key, "valid_from", F.date_format(F.date_sub(F.to_date("_date"), 1), "yyyy-MM-dd").alias("_close")
+    columns = [key, "valid_from", "valid_to", "is_current", *attrs]
+    current = history.where("is_current").select(key, "valid_from", F.struct(*attrs).alias("_attrs"), F.lit(False).alias("_new"))
+    arrived = snapshot.select(key, F.col(date_col).alias("valid_from"), "_attrs", F.lit(True).alias("_new"))
+    w = Window.partitionBy(key).orderBy("_new")
+    beside = current.unionByName(arrived).select(
+        "*", F.lag("_attrs").over(w).alias("_before"), F.lead(F.struct("valid_from", "_attrs")).over(w).alias("_after")
     )
-    kept = history.join(closing, [key, "valid_from"], "left").select(
+    repeated = F.col("_before").isNotNull() & F.col("_before").eqNullSafe(F.col("_attrs"))
+    closed = F.col("_after").isNotNull() & ~F.col("_after._attrs").eqNullSafe(F.col("_attrs"))
+    merged = beside.where(~repeated).select(
         key,
         "valid_from",
-        F.coalesce(F.col("_close"), F.col("valid_to")).alias("valid_to"),
-        (F.col("is_current") & F.col("_close").isNull()).alias("is_current"),
-        *attrs,
-    )
-    opened = changed.select(
-        key,
-        F.col("_date").alias("valid_from"),
-        F.lit(None).cast("string").alias("valid_to"),
-        F.lit(True).alias("is_current"),
+        F.when(closed, F.date_format(F.date_sub(F.to_date("_after.valid_from"), 1), "yyyy-MM-dd")).alias("valid_to"),
+        (~closed).alias("is_current"),
         *[F.col(f"_attrs.{a}").alias(a) for a in attrs],
     )
-    return kept.unionByName(opened)
+    return history.where("NOT is_current").select(*columns).unionByName(merged)

@@ -68,6 +68,14 @@ def test_incremental_history_equals_batch(spark):
     assert _table(history.select("song", "valid_from", "valid_to", "is_current", *ATTRS)) == batch
 
 
+def test_history_merge_sends_no_table_to_every_task(spark):
+    daily = H.consistent_daily_attributes(spark.createDataFrame(ROWS, SCHEMA), "song", "day", ATTRS)
+    history = H.build_versions(daily.where(f"day = '{DAYS[0]}'"), "song", "day", ATTRS)
+    merged = H.merge_history(history, daily.where(f"day = '{DAYS[1]}'"), "song", "day", ATTRS)
+    merged.collect()
+    assert "Join" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_current_table_merged_by_date_equals_one_merge_of_all(spark, data_root, warehouse):
     from layerkit.plans import song_history
 
