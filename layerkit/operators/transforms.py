@@ -178,3 +178,18 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     totals = {c: F.sum(c).over(so_far) + F.col(f"_{c}") for c in sum_cols}
     joined = dealt.join(broadcast_if_small(before), [*group_cols, "_block"])
     return joined.select(*[totals[c].alias(c) if c in totals else F.col(c) for c in df.columns])
+
+
+# Ranges into which a group's values are cut for ordered work.
+RANGES = 16
+
+
+def range_cuts(value: Column | str) -> Column:
+    """Aggregate: the values that cut a group into about ``RANGES`` ranges of equal size."""
+    return F.percentile_approx(value, [i / RANGES for i in range(1, RANGES)], 100 * RANGES)
+
+
+def range_of(value: Column | str, cuts: Column | str, most: int = RANGES - 1) -> Column:
+    """The range of a value: how many of at most ``most`` cuts are not above it.  Equal values share a range."""
+    value = F.col(value) if isinstance(value, str) else value
+    return sum((F.coalesce(F.get(cuts, F.lit(i)) <= value, F.lit(False)).cast("int") for i in range(most)), F.lit(0))

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerkit.functions.counters import is_blank, parse_grouped_int
-from layerkit.operators.transforms import positions_within_groups
+from layerkit.operators.joins import broadcast_if_small, materialize
+from layerkit.operators.transforms import range_cuts, range_of
 from layerkit.plans import songs
 from layerkit.plans import sql_snippets as S
 from layerkit.plans.analytics import PLAYS_SQL, song_plays
@@ -57,22 +58,35 @@ def daily_play_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rank_correlation(pairs: DataFrame, by: list[str]) -> DataFrame:
     """Per group of (``by``, a, b): ``songs`` and Spearman's ``rank_correlation`` of a and b.
 
-    Places come from a global sort, so a group's rows are ranked by many tasks;
-    equal values share the mean of their places.  Rows with a null take no
-    part, but their groups are reported.  No coefficient exists if a side has one value only.
+    Equal values share the mean of their places.  Rows with a null take no part, but
+    their groups are reported.  No coefficient exists if a side has one value only.
+
+    A group is cut into ranges of a and of b, so many tasks rank it.  Places are counted
+    from the start of a range; sums per pair of ranges are then moved to the group's start.
     """
-    pairs = stored(pairs.select(*by, "a", "b"), "figure-pairs")
-    both = pairs.where("a IS NOT NULL AND b IS NOT NULL")
-    sides = both.select(*by, F.explode(F.array(*[F.struct(F.lit(s).alias("side"), F.col(s).alias("value")) for s in "ab"])).alias("s"))
-    placed = positions_within_groups(sides.select(*by, "s.*"), [*by, "side"], [F.asc("value")])
-    means = stored(placed.groupBy(*by, "side", "value").agg(F.avg("position").alias("place")), "mean-places")
-    side = lambda s: means.where(F.col("side") == s).select(*by, F.col("value").alias(s), F.col("place").alias(f"place_{s}"))
-    ranked = both.join(side("a"), [*by, "a"]).join(side("b"), [*by, "b"])
-    varied = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    found = ranked.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("songs"), F.when(varied, F.try_divide(F.covar_pop("place_a", "place_b"), F.stddev_pop("place_a") * F.stddev_pop("place_b"))).alias("rank_correlation")
-    )
-    return pairs.select(*by).distinct().join(found, by, "left").select(*by, F.coalesce("songs", F.lit(0)).cast("long").alias("songs"), "rank_correlation")
+    full = F.col("a").isNotNull() & F.col("b").isNotNull()
+    both = {s: F.when(full, F.col(s)) for s in "ab"}
+    varied = (F.min(both["a"]) < F.max(both["a"])) & (F.min(both["b"]) < F.max(both["b"]))
+    groups = materialize(pairs.groupBy(*by).agg(
+        F.count_if(full).alias("songs"), varied.alias("varied"), *[range_cuts(both[s]).alias(f"cuts_{s}") for s in "ab"]
+    ))
+    ranked = pairs.where(full).join(broadcast_if_small(groups.where("varied")), by)
+    ranked = ranked.select(*by, "a", "b", *[range_of(s, f"cuts_{s}").alias(f"range_{s}") for s in "ab"])
+    for s in "ab":
+        so_far = F.count(F.lit(1)).over(Window.partitionBy(*by, f"range_{s}").orderBy(s))
+        equal = F.count(F.lit(1)).over(Window.partitionBy(*by, f"range_{s}", s))
+        ranked = ranked.withColumn(f"place_{s}", so_far - (equal - 1) / 2)
+    x, y = F.col("place_a"), F.col("place_b")
+    sums = {"n": F.count(F.lit(1)), "x": F.sum(x), "y": F.sum(y), "xy": F.sum(x * y), "xx": F.sum(x * x), "yy": F.sum(y * y)}
+    cells = ranked.groupBy(*by, "range_a", "range_b").agg(*[v.alias(k) for k, v in sums.items()])
+    # Rows before each range, less the mean place of the group.
+    before = lambda s: F.coalesce(F.sum("n").over(Window.partitionBy(*by).orderBy(f"range_{s}").rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    mean = (F.sum("n").over(Window.partitionBy(*by)) + 1) / 2
+    cells = cells.withColumns({"from_a": before("a") - mean, "from_b": before("b") - mean})
+    moved = lambda p, q, x, y, xy: F.sum(F.col("n") * F.col(p) * F.col(q) + F.col(p) * F.col(y) + F.col(q) * F.col(x) + F.col(xy))
+    spread = F.sqrt(moved("from_a", "from_a", "x", "x", "xx")) * F.sqrt(moved("from_b", "from_b", "y", "y", "yy"))
+    found = cells.groupBy(*by).agg(F.try_divide(moved("from_a", "from_b", "x", "y", "xy"), spread).alias("rank_correlation"))
+    return groups.select(*by, "songs").join(found, by, "left")
 
 
 def platform_rank_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,7 +94,7 @@ def platform_rank_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     platforms = sorted((platform, raw) for _, raw, _, platform in songs.COUNTED_PLATFORMS)
     figure = lambda raw: F.when(~is_blank(raw), parse_grouped_int(raw, label=raw))
     keyed = raw_frame(spark, tables_dir).where(F.col(songs.RAW_KEY).isNotNull())
-    figures = keyed.groupBy("closing_date", songs.RAW_KEY).agg(*[F.max(figure(raw)).alias(p) for p, raw in platforms])
+    figures = stored(keyed.groupBy("closing_date", songs.RAW_KEY).agg(*[F.max(figure(raw)).alias(p) for p, raw in platforms]), "song-figures")
     pairs = [
         F.struct(F.lit(x).alias("platform_a"), F.lit(y).alias("platform_b"), F.col(x).alias("a"), F.col(y).alias("b"))
         for (x, _), (y, _) in combinations(platforms, 2)

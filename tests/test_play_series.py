@@ -45,3 +45,12 @@ def test_rank_correlation_with_ties_and_missing_figures(spark):
         pairs = [(a, b) for d, a, b in rows if d == day and a is not None and b is not None]
         a, b = zip(*pairs)
         assert n == len(pairs) and coefficient == pytest.approx(correlation(mean_places(list(a)), mean_places(list(b))))
+
+
+def test_rank_correlation_of_a_group_in_many_ranges(spark):
+    pairs = spark.range(3000).selectExpr("'d' AS day", "id * 7919 % 1009 AS a", "id * 7919 % 1009 + id * 31 % 700 AS b")
+    found = rank_correlation(pairs, ["day"])
+    # The pairs are ranked as they are read, without being written first.
+    assert "Range (" in found._jdf.queryExecution().executedPlan().toString()
+    a, b = zip(*[(r.a, r.b) for r in pairs.collect()])
+    assert found.first().rank_correlation == pytest.approx(correlation(mean_places(list(a)), mean_places(list(b))), abs=1e-12)
