@@ -30,19 +30,22 @@ def figure_rows(rows: DataFrame, names: dict[str, str], *keep: str | Column) ->
     """
     one = lambda c: F.struct(F.lit(names[c]).alias("figure"), F.col(c).alias("text"))
     texts = rows.select(*keep, F.inline(F.array(*[one(c) for c in names]))).where(~is_blank("text"))
-    return texts.withColumn("value", parse_grouped_int("text", on_error="null"))
+    # Exploding the one value keeps later filters on it from parsing the text again.
+    return texts.select("*", F.explode(F.array(parse_grouped_int("text", on_error="null"))).alias("value"))
 
 
 def figure_balance(raw: DataFrame) -> DataFrame:
     """Per closing date and figure: raw rows, and how many have a number, a text that is none, or nothing."""
+    # 0: nothing, 1: a text that is no number, 2: a number.
+    state = F.when(is_blank("text"), 0).when(parse_grouped_int("text", on_error="null").isNull(), 1).otherwise(2)
     one = lambda c: F.struct(F.lit(c.removeprefix("cr_")).alias("cm_figure"), F.col(c).alias("text"))
     texts = raw.select("closing_date", F.inline(F.array(*[one(c) for c in RAW_FIGURES])))
-    parses = parse_grouped_int("text", on_error="null").isNotNull()
-    return texts.groupBy("closing_date", "cm_figure").agg(
+    states = texts.select("closing_date", "cm_figure", F.explode(F.array(state)).alias("state"))
+    return states.groupBy("closing_date", "cm_figure").agg(
         F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(~is_blank("text") & parses).alias("loaded"),
-        F.count_if(~is_blank("text") & ~parses).alias("rejected"),
-        F.count_if(is_blank("text")).alias("missing"),
+        F.count_if(F.col("state") == 2).alias("loaded"),
+        F.count_if(F.col("state") == 1).alias("rejected"),
+        F.count_if(F.col("state") == 0).alias("missing"),
     )
 
 
@@ -61,14 +64,21 @@ def load_figures(raw: DataFrame, warehouse: str, audit_at=DEFAULT_AUDIT_AT) -> D
     ``figures`` and ``rejected_figures`` are Parquet tables partitioned by closing
     date.  Only the dates in ``raw`` are replaced, also where a date now has no such rows.
     """
-    names = {c: c.removeprefix("cr_") for c in RAW_FIGURES}
-    rows = figure_rows(raw, names, F.col(songs.RAW_KEY).alias("cm_song_id"), "closing_date")
     columns = lambda value: ["cm_song_id", F.col("figure").alias("cm_figure"), value, "closing_date", songs.stamp(audit_at).alias("audit_date")]
     balance = materialize(figure_balance(raw))
-    dates = balance.groupBy("closing_date").agg(F.sum("loaded").alias("loaded"), F.sum("rejected").alias("rejected")).collect()
-    empty = lambda side: [r["closing_date"] for r in dates if not r[side]]
-    _replace_dates(rows.where("value IS NOT NULL").select(*columns(F.col("value").alias("cm_value"))), f"{warehouse}/figures", empty("loaded"))
-    _replace_dates(rows.where("value IS NULL").select(*columns(F.col("text").alias("value"))), f"{warehouse}/rejected_figures", empty("rejected"))
+    counts = balance.collect()
+    dates = {r["closing_date"] for r in counts}
+
+    def replace(side: str, path: str, where: str, value: Column) -> None:
+        """Write one side of the rows, read from the dates and figures that the balance finds to have any."""
+        having = {r["closing_date"] for r in counts if r[side]}
+        names = {c: c.removeprefix("cr_") for c in RAW_FIGURES if any(r[side] and r["cm_figure"] == c.removeprefix("cr_") for r in counts)}
+        found = raw.where(F.col("closing_date").isin(sorted(having))) if having < dates else raw
+        rows = figure_rows(found, names or {RAW_FIGURES[0]: ""}, F.col(songs.RAW_KEY).alias("cm_song_id"), "closing_date").where(where)
+        _replace_dates((rows if names else rows.limit(0)).select(*columns(value)), f"{warehouse}/{path}", sorted(dates - having))
+
+    replace("loaded", "figures", "value IS NOT NULL", F.col("value").alias("cm_value"))
+    replace("rejected", "rejected_figures", "value IS NULL", F.col("text").alias("value"))
     return balance
 
 

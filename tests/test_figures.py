@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from layerkit.operators.transforms import running_totals
 from layerkit.plans import songs
-from layerkit.plans.figures import RAW_FIGURES, distribution_distances, load_figures
+from layerkit.plans.figures import RAW_FIGURES, distribution_distances, figure_rows, load_figures
 
 
 def raw_rows(spark, values: dict[str, list]):
@@ -50,3 +50,8 @@ def test_distances_between_files(spark):
     files = spark.createDataFrame([(1, None, 2), (2, 1, 3), (3, 2, 4), (4, 3, None)], "delivery_id long, previous_delivery_id long, next_delivery_id long")
     got = {(r.file, r.column_name): (r.value_count, r.previous_value_count, r.distance) for r in distribution_distances(values, files).collect()}
     assert got[2, "f"] == (2, 4, 0.0) and got[3, "f"] == (4, 2, 0.5) and got[4, "f"] == (0, 4, None) and got[4, "g"] == (1, 0, None)
+
+
+def test_figures_are_parsed_once(spark):
+    rows = figure_rows(raw_rows(spark, {"2024-05-01": ["1,000"]}), {"cr_tiktok_views": "tiktok_views"}, "closing_date")
+    assert rows.where("value IS NOT NULL")._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
