@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from layerkit.functions.counters import is_blank, parse_grouped_int
 from layerkit.operators.joins import broadcast_if_small, materialize
-from layerkit.operators.transforms import running_totals
+from layerkit.operators.transforms import RANGES, range_cuts, range_of
 from layerkit.plans import songs
 from layerkit.plans import sql_snippets as S
 from layerkit.plans.clock import DEFAULT_AUDIT_AT
@@ -99,21 +99,42 @@ def distribution_distances(values: DataFrame, files: DataFrame) -> DataFrame:
     ``values`` has delivery_id, column_name, value and their count ``n``; ``files``
     delivery_id, previous_delivery_id and next_delivery_id.  The distance is the
     largest gap between the two cumulative distributions (Kolmogorov-Smirnov).
-    Values are added up in ranges, so no column is sorted in one task.
+
+    Each column of two files is cut into ranges, so that none is sorted in one task.
+    A range gives its counts and the two places where the gap, counted from its
+    start, is largest and smallest; one of them holds its largest gap in all.
     """
+    by = ["file", "column_name"]
+    own = materialize(values.groupBy("delivery_id", "column_name").agg(F.sum("n").alias("count"), range_cuts("value").alias("cuts")))
+    now = own.join(files, "delivery_id").select(F.col("delivery_id").alias("file"), "column_name", F.col("count").alias("value_count"), "cuts")
+    was = own.join(files, "delivery_id").where("next_delivery_id IS NOT NULL").select(
+        F.col("next_delivery_id").alias("file"), "column_name", F.col("count").alias("previous_value_count"), F.col("cuts").alias("previous_cuts")
+    )
+    totals = materialize(now.join(was, by, "full").na.fill(0, ["value_count", "previous_value_count"]))
+    compared = totals.where("value_count > 0 AND previous_value_count > 0").select(
+        *by, "value_count", "previous_value_count", F.array_sort(F.array_distinct(F.concat("cuts", "previous_cuts"))).alias("cuts")
+    )
     none = F.lit(0).cast("long")
     sides = F.array(
         F.struct(F.col("delivery_id").alias("file"), F.col("n").alias("now"), none.alias("was")),
         F.struct(F.col("next_delivery_id").alias("file"), none.alias("now"), F.col("n").alias("was")),
     )
-    both = values.join(broadcast_if_small(files), "delivery_id").select("column_name", "value", F.inline(sides)).where("file IS NOT NULL")
-    counted = stored(both.groupBy("file", "column_name", "value").agg(F.sum("now").alias("now"), F.sum("was").alias("was")), "figure-values")
-    totals = counted.groupBy("file", "column_name").agg(F.sum("now").alias("value_count"), F.sum("was").alias("previous_value_count"))
-    totals = materialize(totals)
-    running = running_totals(counted, ["file", "column_name"], ["value"], ["now", "was"])
-    gap = F.abs(F.try_divide("now", "value_count") - F.try_divide("was", "previous_value_count"))
-    gaps = running.join(broadcast_if_small(totals), ["file", "column_name"]).groupBy("file", "column_name").agg(F.max(gap).alias("distance"))
-    return totals.join(gaps, ["file", "column_name"])
+    both = values.join(broadcast_if_small(files), "delivery_id").select("column_name", "value", F.inline(sides))
+    dealt = both.join(broadcast_if_small(compared), by).withColumn("range", range_of("value", "cuts", 2 * (RANGES - 1))).drop("cuts")
+    # Equal values are counted together.
+    so_far = Window.partitionBy(*by, "range").orderBy("value")
+    running = dealt.withColumns({"now": F.sum("now").over(so_far), "was": F.sum("was").over(so_far)})
+    gap = lambda now, was: F.col(now) / F.col("value_count") - F.col(was) / F.col("previous_value_count")
+    place = F.struct(gap("now", "was").alias("gap"), "now", "was")
+    ranges = running.groupBy(*by, "range", "value_count", "previous_value_count").agg(
+        F.max("now").alias("all_now"), F.max("was").alias("all_was"), F.array(F.max(place), F.min(place)).alias("places")
+    )
+    earlier = Window.partitionBy(*by).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    before = {f"{side}_before": F.coalesce(F.sum(f"all_{side}").over(earlier), none) for side in ("now", "was")}
+    ends = ranges.withColumns(before).select("*", F.inline("places"))
+    ends = ends.withColumns({side: F.col(side) + F.col(f"{side}_before") for side in ("now", "was")})
+    distances = ends.groupBy(*by).agg(F.max(F.abs(gap("now", "was"))).alias("distance"))
+    return totals.drop("cuts", "previous_cuts").join(distances, by, "left")
 
 
 def figure_distribution_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,6 +148,7 @@ def figure_distribution_drift(spark: SparkSession, tables_dir: str) -> DataFrame
     files = materialize(arrivals.select("delivery_id", *neighbours))
     figures = figure_rows(lines, {c: c for c in songs.PLATFORM_FIGURES}, "delivery_id").where("value IS NOT NULL")
     values = figures.groupBy("delivery_id", F.col("figure").alias("column_name"), "value").agg(F.count(F.lit(1)).alias("n"))
+    values = stored(values, "figure-values")
     found = distribution_distances(values, files).withColumnRenamed("file", "delivery_id")
     names = F.explode(F.array(*[F.lit(c) for c in songs.PLATFORM_FIGURES])).alias("column_name")
     reported = files.where("previous_delivery_id IS NOT NULL").select("delivery_id", names, "previous_delivery_id")

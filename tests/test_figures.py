@@ -52,6 +52,22 @@ def test_distances_between_files(spark):
     assert got[2, "f"] == (2, 4, 0.0) and got[3, "f"] == (4, 2, 0.5) and got[4, "f"] == (0, 4, None) and got[4, "g"] == (1, 0, None)
 
 
+def test_distances_of_values_in_many_ranges(spark):
+    # Three files of 2000 values, the last with every value doubled; half the first file's values are equal.
+    value = "CASE WHEN id % 3 = 0 AND id % 2 = 0 THEN 500 ELSE id * 7919 % 1009 * IF(id % 3 = 2, 2, 1) END AS value"
+    values = spark.range(6000).selectExpr("id % 3 AS delivery_id", "'f' AS column_name", value, "1L AS n")
+    files = spark.createDataFrame([(0, None, 1), (1, 0, 2), (2, 1, None)], "delivery_id long, previous_delivery_id long, next_delivery_id long")
+    found = distribution_distances(values, files)
+    # The values are ordered as they are read, without being written first.
+    assert "Range (" in found._jdf.queryExecution().executedPlan().toString()
+    got = {r.file: (r.value_count, r.previous_value_count, r.distance) for r in found.collect()}
+    of = {k: [r.value for r in values.where(f"delivery_id = {k}").collect()] for k in range(3)}
+    share = lambda k, x: sum(v <= x for v in of[k]) / 2000
+    for k in (1, 2):
+        assert got[k][:2] == (2000, 2000)
+        assert abs(got[k][2] - max(abs(share(k, x) - share(k - 1, x)) for x in {*of[k], *of[k - 1]})) < 1e-12
+
+
 def test_figures_are_parsed_once(spark):
     rows = figure_rows(raw_rows(spark, {"2024-05-01": ["1,000"]}), {"cr_tiktok_views": "tiktok_views"}, "closing_date")
     assert rows.where("value IS NOT NULL")._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
