substring_dedup: sort only text that can hold a repeat

Symptom: The search for repeated passages spends most of its Python time sorting suffixes.
Evidence: The stage that compares passages takes 120 task seconds for 0.51 GB of documents. In a sample, 72 % of its 100-byte runs occur only once, yet all are sorted.
Fix: Runs of 100 bytes are hashed first, and only the parts of a text between runs that occur again go into the suffix array. Equal runs have equal hashes, so the repeats found are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1618 -> 1093 s, shuffle 3.87 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 5.36 GB, longest task 54 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 11599 -> 6135 s, shuffle 43.97 -> 43.97 GB, spill 0.00 -> 0.00 GB, read 65.45 -> 65.44 GB, longest task 82 -> 39 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 834 -> 695 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 _PACKED = 7  # symbols of nine bits in one 64-bit key
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -16,6 +17,36 @@ def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, ranks
 
 
+def _repeated_parts(strings: list[bytes], least: int) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """The parts of the strings that can hold repeats: (which string, start, part).
+
+    A part reaches from the first to the last run of ``least`` bytes whose hash
+    occurs again.  Equal runs have equal hashes, so no repeat is cut or lost.
+    """
+    sizes = np.array([len(s) for s in strings], np.int64)
+    counts = np.maximum(sizes - least + 1, 0)  # runs that start in each string
+    begins = np.cumsum(sizes) - sizes
+    hashes = np.frombuffer(b"".join(strings), np.uint8).astype(np.uint64)
+    width = 1
+    while width < least:
+        step = min(width, least - width)
+        hashes = hashes[:-step] * _ODD + hashes[step:]
+        hashes = (hashes ^ (hashes >> np.uint64(29))) * _ODD
+        width += step
+    which = np.repeat(np.arange(len(strings)), counts)
+    start = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)
+    hashes = hashes[begins[which] + start]
+    order = np.argsort(hashes)
+    equal = hashes[order[1:]] == hashes[order[:-1]]
+    again = np.zeros(len(which), bool)
+    again[order[1:][equal]] = again[order[:-1][equal]] = True
+    which, start = which[again], start[again]
+    first = np.flatnonzero(np.diff(which, prepend=-1))
+    last = np.flatnonzero(np.diff(which, append=-1))
+    which, start, end = which[first], start[first], start[last] + least
+    return which, start, [strings[i][a:b] for i, a, b in zip(which.tolist(), start.tolist(), end.tolist())]
+
+
 def maximal_repeats(strings: list[bytes], least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """All maximal repeats of at least ``least`` bytes with all their occurrences.
 
@@ -26,7 +57,12 @@ def maximal_repeats(strings: list[bytes], least: int) -> tuple[np.ndarray, np.nd
     Suffixes are sorted by doubling the compared length.  A scan with a stack
     over the common prefixes of neighbours yields the intervals of the prefix
     tree; an interval is a maximal repeat if its suffixes follow different bytes.
+    Only the parts of the strings that can hold repeats are sorted.
     """
+    whole, cut, strings = _repeated_parts(strings, least)
+    if not strings:
+        none = np.array([], np.int64)
+        return none, np.array([0]), none, none
     sizes = np.array([len(s) for s in strings], np.int64)
     ends = np.cumsum(sizes + 1) - 1  # every string is followed by an end mark, the lowest symbol
     symbols = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8).astype(np.uint64) + np.uint64(1)
@@ -84,4 +120,5 @@ def maximal_repeats(strings: list[bytes], least: int) -> tuple[np.ndarray, np.nd
     lengths, firsts, counts = lengths[diverse], firsts[diverse], (lasts - firsts + 1)[diverse]
     bounds = np.concatenate([[0], np.cumsum(counts)])
     at = order[np.repeat(firsts - bounds[:-1], counts) + np.arange(bounds[-1])]
-    return lengths, bounds, which[at], sizes[which[at]] - left[at]
+    part = which[at]
+    return lengths, bounds, whole[part], cut[part] + sizes[part] - left[at]
