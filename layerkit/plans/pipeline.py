@@ -109,6 +109,7 @@ def load_staging_folder(
     held = lines.where("reason IS NOT NULL").write.mode("overwrite").option("partitionOverwriteMode", "static")
     held.partitionBy("run_date").parquet(f"{base}/quarantine")
     clean = lines.where("reason IS NULL")
+    clean.select("run_date").distinct().write.mode("overwrite").parquet(f"{base}/loaded_dates")
     write_layer(songs.build_raw(clean, audit_at=audit_at), "raw", layer_paths(warehouse)["raw"])
     dates = loaded_dates(spark, warehouse)
     build_masters(spark, warehouse, dates, as_of, audit_at)
@@ -153,8 +154,8 @@ def damaged_lines(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def loaded_dates(spark: SparkSession, warehouse: str) -> list[str]:
     """Run dates that the last load of a staging folder wrote."""
-    lines = spark.read.parquet(f"{warehouse.rstrip('/')}/classified")
-    return [r["run_date"] for r in lines.where("reason IS NULL").select("run_date").distinct().collect()]
+    dates = spark.read.schema("run_date string").parquet(f"{warehouse.rstrip('/')}/loaded_dates")
+    return [r["run_date"] for r in dates.collect()]
 
 
 def joined_masters(spark: SparkSession, warehouse: str, dates: Sequence[str]) -> DataFrame:

@@ -51,6 +51,14 @@ def test_reconcile_counts(spark):
     assert {r["closing_date"] for r in only_target} == {"d1", "d3"}
 
 
+def test_reconcile_counts_keeps_groups_without_a_name(spark):
+    src = spark.createDataFrame([(None,), (None,), ("a",)], "closing_date string")
+    tgt = spark.createDataFrame([(None,), ("b",), ("b",)], "closing_date string")
+    rows = {tuple(r) for r in reconcile_counts(src, tgt).collect()}
+    assert rows == {(None, 2, 1, -1, False), ("a", 1, 0, -1, False), ("b", 0, 2, 2, False)}
+    assert reconcile_counts(src.limit(0), tgt.limit(0)).count() == 0
+
+
 CONTRACT = [
     C.ColumnContract("id", 1, "string", required=True, is_key=True),
     C.ColumnContract("n", 2, "bigint"),

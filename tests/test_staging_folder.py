@@ -86,6 +86,16 @@ def test_a_difference_between_stored_tables_is_reported(spark, folder, warehouse
         pipeline.compare_layers(spark, source, warehouse, list(files), blocking=True)
 
 
+def test_each_table_is_counted_once(spark, folder, warehouse):
+    path, files = folder
+    pipeline.load_staging_folder(spark, path, warehouse)
+    source = read_layer(spark, "main", warehouse + "/main").select("closing_date")
+    report = pipeline.compare_layers(spark, source, warehouse, list(files))
+    assert {(r.source_rows, r.target_rows) for r in report.collect()} == {(40, 40)}
+    final = report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "== Final Plan ==" in final and final.count("Scan avro") == 1
+
+
 def test_damaged_lines_are_set_apart_field_by_field(spark, folder, warehouse, tmp_path):
     path, files = folder
     lines = [[draw.choice(TEXTS) for _ in range(n)] for draw in [random.Random(4)] for n in (28, 29, 2, 31, 29, 30)]
