@@ -126,8 +126,10 @@ def distribution_distances(values: DataFrame, files: DataFrame) -> DataFrame:
     running = dealt.withColumns({"now": F.sum("now").over(so_far), "was": F.sum("was").over(so_far)})
     gap = lambda now, was: F.col(now) / F.col("value_count") - F.col(was) / F.col("previous_value_count")
     place = F.struct(gap("now", "was").alias("gap"), "now", "was")
-    ranges = running.groupBy(*by, "range", "value_count", "previous_value_count").agg(
-        F.max("now").alias("all_now"), F.max("was").alias("all_was"), F.array(F.max(place), F.min(place)).alias("places")
+    # Grouped by the window's own columns, the rows keep their order and are not sorted again.
+    ranges = running.groupBy(*by, "range").agg(
+        *[F.first(c).alias(c) for c in ("value_count", "previous_value_count")],
+        F.max("now").alias("all_now"), F.max("was").alias("all_was"), F.array(F.max(place), F.min(place)).alias("places"),
     )
     earlier = Window.partitionBy(*by).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     before = {f"{side}_before": F.coalesce(F.sum(f"all_{side}").over(earlier), none) for side in ("now", "was")}

@@ -68,6 +68,15 @@ def test_distances_of_values_in_many_ranges(spark):
         assert abs(got[k][2] - max(abs(share(k, x) - share(k - 1, x)) for x in {*of[k], *of[k - 1]})) < 1e-12
 
 
+def test_values_are_sorted_once(spark):
+    values = spark.createDataFrame([(1, "f", 1, 2), (2, "f", 1, 1)], "delivery_id long, column_name string, value long, n long")
+    files = spark.createDataFrame([(1, None, 2), (2, 1, None)], "delivery_id long, previous_delivery_id long, next_delivery_id long")
+    plan = distribution_distances(values, files)._jdf.queryExecution().executedPlan().toString()
+    # Nothing is sorted between the running totals and the partial aggregate that reads them.
+    between = plan.split("SortAggregate(")[-1].split("Window [")
+    assert len(between) == 2 and "Sort [" not in between[0] and "Sort [" in between[1]
+
+
 def test_figures_are_parsed_once(spark):
     rows = figure_rows(raw_rows(spark, {"2024-05-01": ["1,000"]}), {"cr_tiktok_views": "tiktok_views"}, "closing_date")
     assert rows.where("value IS NOT NULL")._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
