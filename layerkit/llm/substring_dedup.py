substring_dedup: name and hash the parts of a text with less work

Symptom: Finding the anchors of a text takes the most Python time of the search for repeated passages.
Evidence: That stage takes 28 task seconds for 0.10 GB. It carries positions through every step of a sliding minimum, and hashes up to 176 bytes for each anchor although their 24-byte grams are hashed already.
Fix: Only the smallest values are carried, and places are looked up where the smallest gram changes. A context is hashed from the eight grams that cover it. Equal contexts still have equal hashes, and the anchors are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1618 -> 1093 s, shuffle 3.87 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 5.36 GB, longest task 54 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 11599 -> 6135 s, shuffle 43.97 -> 43.97 GB, spill 0.00 -> 0.00 GB, read 65.45 -> 65.44 GB, longest task 82 -> 39 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 834 -> 695 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -44,16 +44,14 @@ KNOWN_COPY = 1 << 20  # added to the shape of a context that a task has already
 _FACTORS = np.random.default_rng(31).integers(0, 2**64, 32, dtype=np.uint64) | np.uint64(1)
 
 
-def _first_least(values: np.ndarray, width: int) -> np.ndarray:
-    """Where the first smallest of every ``width`` neighbours stands, by doubling."""
-    offsets, done = np.zeros(len(values), np.int16), 1
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` neighbours, by doubling."""
+    done = 1
     while done < width:
         step = min(done, width - done)
-        later = values[step:] < values[:-step]
-        offsets = np.where(later, offsets[step:] + np.int16(step), offsets[:-step])
         values = np.minimum(values[:-step], values[step:])
         done += step
-    return np.arange(len(offsets)) + offsets
+    return values
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -69,22 +67,22 @@ def anchors(raw: bytes) -> tuple[np.ndarray, ...]:
     n = len(raw)
     if n < LEAST:
         return tuple(np.array([], np.int64) for _ in range(4))
-    words = np.ndarray((n - 7,), "<u8", raw, strides=(1,))
+    words = np.ndarray((n - 7,), "<u8", raw, strides=(1,)).copy()
     m = n - GRAM + 1
     grams = _mixed(words[:m] * _FACTORS[0] + _mixed(words[8 : m + 8] * _FACTORS[1] + words[16 : m + 16] * _FACTORS[2]))
-    named = _first_least(grams, REACH + 1)  # for each window; never falls
-    starts = np.concatenate([[0], np.flatnonzero(np.diff(named)) + 1])
-    more = np.diff(np.concatenate([starts, [len(named)]])) - 1
-    at = named[starts]
+    least = _least(grams, REACH + 1)  # for each window
+    # A window names another gram than the one before if that gram has dropped out or a smaller one has come in.
+    starts = np.concatenate([[0], np.flatnonzero((grams[: len(least) - 1] == least[:-1]) | (least[1:] < least[:-1])) + 1])
+    windows = np.lib.stride_tricks.sliding_window_view(grams, REACH + 1)
+    at = starts + np.concatenate([windows[starts[i : i + 4096]].argmin(axis=1) for i in range(0, len(starts), 4096)])
+    more = np.diff(starts, append=len(least)) - 1
     shapes = (at - starts) * 128 + more
-    padded = np.frombuffer(raw + bytes(REACH), np.uint8)
-    contexts = np.empty(len(at), np.uint64)
-    for i in range(0, len(at), 4096):
-        rows = np.lib.stride_tricks.sliding_window_view(padded, LEAST + REACH)[starts[i : i + 4096]]
-        rows = np.where(np.arange(LEAST + REACH) < LEAST + more[i : i + 4096, None], rows, np.uint8(0)).view("<u8")
-        mixed = _mixed(rows * _FACTORS[: rows.shape[1]]) * _FACTORS[1 : rows.shape[1] + 1]
-        contexts[i : i + 4096] = _mixed(mixed.sum(axis=1) + shapes[i : i + 4096].astype(np.uint64))
-    return starts, grams[at].view(np.int64), contexts.view(np.int64), shapes
+    # Four grams from the start and four up to the end cover a context of 100 to 176 bytes.
+    ends = starts + LEAST + more
+    contexts = shapes.astype(np.uint64)
+    for i in range(4):
+        contexts += grams[starts + i * GRAM] * _FACTORS[3 + i] + grams[ends - (i + 1) * GRAM] * _FACTORS[7 + i]
+    return starts, grams[at].view(np.int64), _mixed(contexts).view(np.int64), shapes
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
